@@ -45,3 +45,10 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def unique_name(prefix: str) -> str:
     """A name for a temporary view or database that no other call uses."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system (local, HDFS or an object store)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath))

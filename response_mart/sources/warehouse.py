@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from response_mart.session import unique_name
+from response_mart.session import path_exists, unique_name
 
 
 class Warehouse:
@@ -57,7 +57,7 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({schema.toDDL()}) USING parquet "
             f"PARTITIONED BY ({partition_column}) LOCATION '{self.path(table)}'{props}")
-        if not replace:
+        if not replace and path_exists(self.spark, self.path(table)):
             # A table re-registered over existing files must learn its partitions.
             self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
 
@@ -78,6 +78,38 @@ class Warehouse:
         finally:
             self.spark.catalog.dropTempView(view)
 
+    def reload(self, df: DataFrame, table: str, partition_column: str) -> None:
+        """Replace the whole contents of a partitioned table with ``df``, creating it if missing."""
+        if not self.exists(table):
+            self.create_partitioned(table, df.schema, partition_column)
+        self._insert(df, table, overwrite=True, mode="static")
+
+    def append(self, df: DataFrame, table: str, partition_column: str) -> None:
+        """Append rows into their partitions, creating the table if missing."""
+        if not self.exists(table):
+            self.create_partitioned(table, df.schema, partition_column)
+        self._insert(df, table, overwrite=False, mode="static")
+
+    def overwrite_partitions(self, df: DataFrame, table: str, partition_column: str) -> None:
+        """Replace exactly the partitions present in ``df``; others stay. Idempotent."""
+        if not self.exists(table):
+            self.create_partitioned(table, df.schema, partition_column)
+        self._insert(df, table, overwrite=True, mode="dynamic")
+
+    def _insert(self, df: DataFrame, table: str, overwrite: bool, mode: str) -> None:
+        cols = self.table(table).columns
+        view = unique_name("load")
+        df.select(*cols).createOrReplaceTempView(view)
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, mode)
+        try:
+            verb = "INSERT OVERWRITE TABLE" if overwrite else "INSERT INTO"
+            self.spark.sql(f"{verb} {self.name(table)} SELECT * FROM {view}")
+        finally:
+            self.spark.conf.set(key, before)
+            self.spark.catalog.dropTempView(view)
+
     def partition(self, table: str, partition_column: str, value: str) -> DataFrame:
         """Rows of one partition, read through the table so only its files are listed."""
         return self.table(table).where(F.col(partition_column) == F.lit(value).cast("date"))
