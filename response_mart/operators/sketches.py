@@ -69,21 +69,20 @@ def heavy_hitters(records: DataFrame, item_cols: list, share: float) -> DataFram
     """Items holding at least ``share`` of all rows, with their row counts.
 
     Items are counted with a partial aggregation (at most one row per item and
-    task crosses the shuffle, however hot an item is) and compared with the total.
+    task crosses the shuffle, however hot an item is) and compared with the total
+    row count.
     Counts are exact, which meets any rank or count tolerance.
     """
     items = records.select(*item_cols)
     names = items.columns
-    total = records.agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(1))
+    # The total is one number: fetched once and used as a literal bound.
+    total = records.count()
     present = F.lit(True)
     for c in names:
         present = present & F.col(c).isNotNull()
-    counts = (items.where(present).groupBy(*names)
-                   .agg(F.count(F.lit(1)).alias("approx_rows")).withColumn("_k", F.lit(1)))
-    # The total is a single row, so broadcasting it is bounded.
-    j = counts.join(F.broadcast(total), "_k")
-    return (j.where(F.col("approx_rows") >= F.col("_n") * share)
-             .select(*names, F.col("approx_rows").cast("long")))
+    counts = items.where(present).groupBy(*names).agg(F.count(F.lit(1)).alias("approx_rows"))
+    return (counts.where(F.col("approx_rows") >= F.lit(total * share))
+                  .select(*names, F.col("approx_rows").cast("long")))
 
 
 def unit_hash(seed: int, *cols) -> F.Column:
