@@ -250,3 +250,43 @@ def alarm_source_mix(v: DataFrame) -> DataFrame:
     w = Window.partitionBy("borough", "year_number")
     return counts.withColumn("share", (F.col("incidents") / F.sum("incidents").over(w))
                              .cast("double"))
+
+
+def response_time_by_unit_mix(v: DataFrame) -> DataFrame:
+    """Response seconds by the number of engines and ladders assigned (NULL its own group).
+
+    Shows whether larger assignments arrive later. Mean and exact median per mix.
+    """
+    rows = v.where(F.col("t_incident").isNotNull() & F.col("response_seconds").isNotNull()).select(
+        F.col("engines_assigned_quantity").alias("engines"),
+        F.col("ladders_assigned_quantity").alias("ladders"), "response_seconds")
+    keys = ["engines", "ladders"]
+    stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("incidents"),
+                                    F.avg("response_seconds").cast("double")
+                                     .alias("mean_response_seconds"))
+    med = nearest_rank_percentiles(rows, keys, "response_seconds", {"median_response_seconds": 50})
+    return stats.join(med, keys_eq(stats, med, keys)).select(
+        stats["engines"], stats["ladders"], "incidents", "mean_response_seconds",
+        F.col("median_response_seconds").cast("long"))
+
+
+def close_duration_by_classification(v: DataFrame) -> DataFrame:
+    """How long incidents stay open, per borough and classification group.
+
+    Duration is close minus incident time in seconds, for incidents with both
+    times and a close not before the incident. Mean in minutes; exact
+    nearest-rank median and 90th percentile in seconds.
+    """
+    secs = seconds_between("t_incident", "t_close")
+    rows = (v.where(F.col("t_incident").isNotNull() & F.col("t_close").isNotNull()
+                    & (F.col("t_close") >= F.col("t_incident")))
+             .select("borough", "incident_classification_group", secs.alias("close_seconds")))
+    keys = ["borough", "incident_classification_group"]
+    stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("incidents"),
+                                    (F.avg("close_seconds") / 60.0).cast("double")
+                                     .alias("mean_close_minutes"))
+    pct = nearest_rank_percentiles(rows, keys, "close_seconds",
+                                   {"p50_close_seconds": 50, "p90_close_seconds": 90})
+    return stats.join(pct, keys_eq(stats, pct, keys)).select(
+        *[stats[k] for k in keys], "incidents", "mean_close_minutes",
+        F.col("p50_close_seconds").cast("long"), F.col("p90_close_seconds").cast("long"))

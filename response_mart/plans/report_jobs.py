@@ -101,6 +101,14 @@ def alarm_source_mix(spark, root):
     return inc.alarm_source_mix(view(spark, root))
 
 
+def response_time_by_unit_mix(spark, root):
+    return inc.response_time_by_unit_mix(view(spark, root))
+
+
+def close_duration_by_classification(spark, root):
+    return inc.close_duration_by_classification(view(spark, root))
+
+
 def concurrent_open_incidents(spark, root):
     v = view(spark, root)
     open_ = v.where(F.col("t_incident").isNotNull() & F.col("t_close").isNotNull()
@@ -325,3 +333,25 @@ e AS (SELECT *, sum(st) OVER (PARTITION BY borough, alarm_box_number ORDER BY t
 SELECT borough, alarm_box_number, min(t) AS episode_start, max(t) AS episode_end,
        count(*)::BIGINT AS incidents
 FROM e GROUP BY borough, alarm_box_number, eid HAVING count(*) >= 2"""
+
+RESPONSE_TIME_BY_UNIT_MIX_SQL = f"""{_VIEW},
+r AS (SELECT engines_assigned_quantity AS engines, ladders_assigned_quantity AS ladders,
+             response_seconds AS s FROM v
+      WHERE t_incident IS NOT NULL AND response_seconds IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY engines, ladders ORDER BY s) AS rk,
+             count(*) OVER (PARTITION BY engines, ladders) AS n FROM r)
+SELECT engines, ladders, max(n)::BIGINT AS incidents, avg(s)::DOUBLE AS mean_response_seconds,
+       min(CASE WHEN rk * 100 >= n * 50 THEN s END)::BIGINT AS median_response_seconds
+FROM k GROUP BY engines, ladders"""
+
+CLOSE_DURATION_BY_CLASSIFICATION_SQL = f"""{_VIEW},
+r AS (SELECT borough, incident_classification_group, {q.seconds('t_incident', 't_close')} AS s
+      FROM v WHERE t_incident IS NOT NULL AND t_close IS NOT NULL AND t_close >= t_incident),
+k AS (SELECT *, row_number() OVER (PARTITION BY borough, incident_classification_group ORDER BY s)
+               AS rk,
+             count(*) OVER (PARTITION BY borough, incident_classification_group) AS n FROM r)
+SELECT borough, incident_classification_group, max(n)::BIGINT AS incidents,
+       (avg(s) / 60.0)::DOUBLE AS mean_close_minutes,
+       min(CASE WHEN rk * 100 >= n * 50 THEN s END)::BIGINT AS p50_close_seconds,
+       min(CASE WHEN rk * 100 >= n * 90 THEN s END)::BIGINT AS p90_close_seconds
+FROM k GROUP BY borough, incident_classification_group"""

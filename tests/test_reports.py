@@ -25,6 +25,8 @@ CASES = [
     (j.concurrent_open_incidents, j.CONCURRENT_OPEN_INCIDENTS_SQL),
     (j.hourly_unit_load, j.HOURLY_UNIT_LOAD_SQL),
     (j.repeat_alarm_episodes, j.REPEAT_ALARM_EPISODES_SQL),
+    (j.response_time_by_unit_mix, j.RESPONSE_TIME_BY_UNIT_MIX_SQL),
+    (j.close_duration_by_classification, j.CLOSE_DURATION_BY_CLASSIFICATION_SQL),
 ]
 
 
