@@ -46,8 +46,9 @@ def location_key(prefix: str = ""):
     return surrogate_key(*[F.col(prefix + src) for src, _ in LOCATION_FIELDS])
 
 
-def alarm_key(prefix: str = ""):
-    return surrogate_key(*[F.col(prefix + c) for c in ALARM_KEY_FIELDS])
+def alarm_key(prefix: str = "", fields=None):
+    """Key of an alarm box; ``fields`` (source column names) defaults to the three box fields."""
+    return surrogate_key(*[F.col(prefix + c) for c in (fields or ALARM_KEY_FIELDS)])
 
 
 def fact_key():
@@ -61,19 +62,24 @@ def dim_locations(serving: DataFrame) -> DataFrame:
     return fill_sentinels(rows, [d for _, d in LOCATION_FIELDS]).distinct()
 
 
-def dim_alarm_levels(serving: DataFrame) -> DataFrame:
-    """Distinct rows of the alarm key plus six alarm attributes, NULLs filled."""
-    rows = serving.select(alarm_key().alias("alarm_key"),
+def dim_alarm_levels(serving: DataFrame, alarm_key_fields=None) -> DataFrame:
+    """Distinct rows of the alarm key plus six alarm attributes, NULLs filled.
+
+    With the default three-field key a box seen with several sources or levels
+    has several rows per key. Passing all six source fields of ``ALARM_FIELDS``
+    as ``alarm_key_fields`` makes the key unique, so each fact row joins once.
+    """
+    rows = serving.select(alarm_key(fields=alarm_key_fields).alias("alarm_key"),
                           *[F.col(s).alias(d) for s, d in ALARM_FIELDS])
     return fill_sentinels(rows, [d for _, d in ALARM_FIELDS]).distinct()
 
 
-def fact_response_times(serving: DataFrame) -> DataFrame:
+def fact_response_times(serving: DataFrame, alarm_key_fields=None) -> DataFrame:
     """Three keys and three times for every serving row; no filter, no deduplication."""
     return serving.select(
         fact_key().alias("fact_response_time_key"),
         location_key().alias("location_key"),
-        alarm_key().alias("alarm_key"),
+        alarm_key(fields=alarm_key_fields).alias("alarm_key"),
         "incident_datetime", "first_assignment_datetime", "first_on_scene_datetime")
 
 

@@ -40,21 +40,23 @@ def clean_fields(df: DataFrame) -> DataFrame:
     return df.select(*[F.nullif(strip_space(c), F.lit("")).alias(c) for c in df.columns])
 
 
-def read_source_export(spark: SparkSession, path: str) -> DataFrame:
-    """A source CSV export as positional text: no header handling, 29 fields.
+def read_source_export(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
+    """A source CSV export as positional text, 29 fields.
 
-    Blank lines are skipped; short lines get NULLs, extra fields are dropped.
+    By default a header line is read as a data row, as the landing zone keeps
+    it; ``header=True`` skips the first line of each file. Blank lines are
+    skipped; short lines get NULLs, extra fields are dropped.
     """
     raw = (spark.read.schema(positional_schema()).options(**CSV_OPTIONS)
-                .option("mode", "PERMISSIVE").csv(path))
+                .option("header", header).option("mode", "PERMISSIVE").csv(path))
     return clean_fields(raw)
 
 
 def land_source_extract(spark: SparkSession, source_path: str, landing_root: str,
-                        day: str) -> DataFrame:
+                        day: str, header: bool = False) -> DataFrame:
     """Writes one export to that day's landing folder (replacing it) and returns the landed rows."""
     target = day_folder(landing_root, day)
-    (read_source_export(spark, source_path).write.mode("overwrite").options(**CSV_OPTIONS)
+    (read_source_export(spark, source_path, header).write.mode("overwrite").options(**CSV_OPTIONS)
         .option("header", False).csv(target))
     return read_landed_day(spark, landing_root, day, positional=True)
 

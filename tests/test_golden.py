@@ -92,3 +92,17 @@ def test_star_join_counts_follow_multiplicities(spark):
     # Six rows reach the calendar; box 1 has three alarm variants, box 2 one.
     assert got == {"facts": 8, "date_join": 6, "location_join": 6, "alarm_join": 3 * 3 + 3,
                    "groups": 4}
+
+
+def test_six_field_alarm_key_counts_each_record_once(spark):
+    from response_mart.operators.star import ALARM_FIELDS
+    serving = golden_records(spark)
+    six = [src for src, _ in ALARM_FIELDS]
+    alarms = star.dim_alarm_levels(serving, six)
+    assert alarms.groupBy("alarm_key").count().where("count > 1").count() == 0
+    out = star.avg_response_time(star.fact_response_times(serving, six), build_dim_dates(spark),
+                                 star.dim_locations(serving), alarms)
+    got = {(r.day_of_week, r.zipcode, r.alarm_level_index_description): r.avg_response_time_seconds
+           for r in out.collect()}
+    assert got[(2, "10001", "Initial")] == pytest.approx(120.0)
+    assert got[(2, "10001", "Second")] == pytest.approx(600.0)
