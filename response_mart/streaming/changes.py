@@ -65,10 +65,9 @@ class ChangeUpsert:
             self.table.write(state, -1)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        current = self.table.read(batch_id - 1)
-        # Checkpointing cuts the new version loose from the slot it was read from.
-        merged = merge_changes(current, batch).checkpoint()
-        self.table.write(merged, batch_id)
+        # Reads the previous slot and writes the other one, so the plan never
+        # overwrites the files it reads.
+        self.table.write(merge_changes(self.table.read(batch_id - 1), batch), batch_id)
 
     def state(self) -> DataFrame:
         return self.table.latest()
