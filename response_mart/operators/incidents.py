@@ -290,3 +290,23 @@ def close_duration_by_classification(v: DataFrame) -> DataFrame:
     return stats.join(pct, keys_eq(stats, pct, keys)).select(
         *[stats[k] for k in keys], "incidents", "mean_close_minutes",
         F.col("p50_close_seconds").cast("long"), F.col("p90_close_seconds").cast("long"))
+
+
+def dispatch_delay_percentiles(v: DataFrame) -> DataFrame:
+    """Seconds from incident to first assignment per borough and hour of day.
+
+    Exact nearest-rank median and 90th percentile plus the mean, over incidents
+    with both times; hours with slow dispatch point at understaffed shifts.
+    """
+    rows = (v.where(F.col("t_incident").isNotNull() & F.col("t_assign").isNotNull())
+             .select("borough", F.hour("t_incident").alias("hour_of_day"),
+                     seconds_between("t_incident", "t_assign").alias("dispatch_seconds")))
+    keys = ["borough", "hour_of_day"]
+    stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("incidents"),
+                                    F.avg("dispatch_seconds").cast("double")
+                                     .alias("mean_dispatch_seconds"))
+    pct = nearest_rank_percentiles(rows, keys, "dispatch_seconds",
+                                   {"p50_dispatch_seconds": 50, "p90_dispatch_seconds": 90})
+    return stats.join(pct, keys_eq(stats, pct, keys)).select(
+        *[stats[k] for k in keys], "incidents", "mean_dispatch_seconds",
+        F.col("p50_dispatch_seconds").cast("long"), F.col("p90_dispatch_seconds").cast("long"))

@@ -109,6 +109,10 @@ def close_duration_by_classification(spark, root):
     return inc.close_duration_by_classification(view(spark, root))
 
 
+def dispatch_delay_percentiles(spark, root):
+    return inc.dispatch_delay_percentiles(view(spark, root))
+
+
 def concurrent_open_incidents(spark, root):
     v = view(spark, root)
     open_ = v.where(F.col("t_incident").isNotNull() & F.col("t_close").isNotNull()
@@ -355,3 +359,14 @@ SELECT borough, incident_classification_group, max(n)::BIGINT AS incidents,
        min(CASE WHEN rk * 100 >= n * 50 THEN s END)::BIGINT AS p50_close_seconds,
        min(CASE WHEN rk * 100 >= n * 90 THEN s END)::BIGINT AS p90_close_seconds
 FROM k GROUP BY borough, incident_classification_group"""
+
+DISPATCH_DELAY_PERCENTILES_SQL = f"""{_VIEW},
+r AS (SELECT borough, CAST(hour(t_incident) AS INTEGER) AS hour_of_day,
+             {q.seconds('t_incident', 't_assign')} AS s
+      FROM v WHERE t_incident IS NOT NULL AND t_assign IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY borough, hour_of_day ORDER BY s) AS rk,
+             count(*) OVER (PARTITION BY borough, hour_of_day) AS n FROM r)
+SELECT borough, hour_of_day, max(n)::BIGINT AS incidents, avg(s)::DOUBLE AS mean_dispatch_seconds,
+       min(CASE WHEN rk * 100 >= n * 50 THEN s END)::BIGINT AS p50_dispatch_seconds,
+       min(CASE WHEN rk * 100 >= n * 90 THEN s END)::BIGINT AS p90_dispatch_seconds
+FROM k GROUP BY borough, hour_of_day"""

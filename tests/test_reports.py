@@ -27,6 +27,7 @@ CASES = [
     (j.repeat_alarm_episodes, j.REPEAT_ALARM_EPISODES_SQL),
     (j.response_time_by_unit_mix, j.RESPONSE_TIME_BY_UNIT_MIX_SQL),
     (j.close_duration_by_classification, j.CLOSE_DURATION_BY_CLASSIFICATION_SQL),
+    (j.dispatch_delay_percentiles, j.DISPATCH_DELAY_PERCENTILES_SQL),
 ]
 
 
