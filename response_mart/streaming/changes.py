@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from response_mart.functions.text import norm_upper
 from response_mart.operators.changes import initial_state, live_rows, merge_changes
-from response_mart.schemas import SOURCE_COLUMNS
 from response_mart.streaming.batchlog import BatchLog, RunningMax, TwoSlotTable, run_foreach_batch
 
 CHANGE_FIELDS = ["change_id", "change_type", "changed_at", "received_at", "starfire_incident_id"]
@@ -204,4 +203,4 @@ class HourlyChangeCounts:
 
 __all__ = ["DeliveryDedupe", "ChangeUpsert", "upsert_stream", "upserted_table",
            "OpenIncidentTracker", "open_incident_counts", "LateChangeMonitor",
-           "HourlyChangeCounts", "SOURCE_COLUMNS"]
+           "HourlyChangeCounts"]

@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from response_mart.functions.keys import surrogate_key, timestamp_key_text
 from response_mart.functions.times import parse_dispatch_time
