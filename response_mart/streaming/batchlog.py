@@ -43,8 +43,9 @@ class BatchLog:
 
 
 class RunningMax:
-    """The greatest value of a column over committed batches, kept durably per batch.
+    """The greatest timestamp over committed batches, kept durably per batch.
 
+    Values are epoch microseconds, so they never pass through a host time zone.
     The running value is also held in memory for the next batch, so it is read
     back from storage only after a restart (or when batches arrive out of turn).
     """
@@ -62,7 +63,7 @@ class RunningMax:
     def record(self, batch_id: int, batch_max) -> None:
         prev = self.before(batch_id)
         self.log.write(self.log.spark.createDataFrame(
-            [(batch_max,)], f"{self.column} timestamp"), batch_id)
+            [(batch_max,)], f"{self.column} long"), batch_id)
         values = [v for v in (prev, batch_max) if v is not None]
         self._after = (batch_id, max(values) if values else None)
 
@@ -106,6 +107,18 @@ class TwoSlotTable:
         return self.read(max(versions))
 
 
+def max_micros(df: DataFrame, column: str):
+    """Largest value of a timestamp column as epoch microseconds (one aggregated value)."""
+    return df.agg(F.max(F.unix_micros(column))).collect()[0][0]
+
+
+def micros_literal(value) -> F.Column:
+    """A timestamp literal from epoch microseconds; NULL when ``value`` is None."""
+    if value is None:
+        return F.lit(None).cast("timestamp")
+    return F.timestamp_micros(F.lit(value))
+
+
 def run_foreach_batch(stream: DataFrame, checkpoint: str, handler, available_now: bool = True,
                       processing_time: str = "30 seconds") -> StreamingQuery:
     """Starts ``handler(batch_df, batch_id)`` over a stream with a durable checkpoint."""

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from response_mart.functions.text import norm_upper
 from response_mart.operators.changes import initial_state, live_rows, merge_changes
-from response_mart.streaming.batchlog import BatchLog, RunningMax, TwoSlotTable, run_foreach_batch
+from response_mart.streaming.batchlog import (BatchLog, RunningMax, TwoSlotTable, max_micros,
+                                              micros_literal, run_foreach_batch)
 
 CHANGE_FIELDS = ["change_id", "change_type", "changed_at", "received_at", "starfire_incident_id"]
 
@@ -35,12 +36,11 @@ class DeliveryDedupe:
         if prior is not None:
             if latest is not None:
                 # Only changes received within the horizon are still remembered.
-                keep_from = F.lit(latest).cast("timestamp") - F.expr(
-                    f"INTERVAL {self.horizon} SECONDS")
+                keep_from = micros_literal(latest) - F.expr(f"INTERVAL {self.horizon} SECONDS")
                 prior = prior.where(F.col("received_at") >= keep_from)
             first = first.join(prior.select("change_id"), "change_id", "left_anti")
         self.passed.write(first.select(*CHANGE_FIELDS), batch_id)
-        self.arrivals.record(batch_id, rows.agg(F.max("received_at")).collect()[0][0])
+        self.arrivals.record(batch_id, max_micros(rows, "received_at"))
 
     def deliveries(self) -> DataFrame:
         return self.passed.read().select(*CHANGE_FIELDS)
@@ -179,15 +179,13 @@ class HourlyChangeCounts:
         in_hour = Window.partitionBy("rh").orderBy("rx").rangeBetween(Window.unboundedPreceding, -1)
         rows = rows.withColumn("before_in_hour", F.max("changed_at").over(in_hour))
         rows = rows.join(hours.select("rh", "before_hour"), "rh")
-        earlier = F.greatest("before_in_hour", "before_hour",
-                             F.lit(prev).cast("timestamp") if prev is not None
-                             else F.lit(None).cast("timestamp"))
+        earlier = F.greatest("before_in_hour", "before_hour", micros_literal(prev))
         late = (F.unix_micros("changed_at") < F.unix_micros(earlier) - self.lateness * 1_000_000)
         counted = rows.where(~F.coalesce(late, F.lit(False)))
         self.counted.write(counted.select(
             F.date_trunc("hour", "changed_at").alias("window_start"), "change_type",
             "change_id").distinct(), batch_id)
-        self.marks.record(batch_id, batch.agg(F.max("changed_at")).collect()[0][0])
+        self.marks.record(batch_id, max_micros(batch, "changed_at"))
 
     def report(self) -> DataFrame:
         counted = self.counted.read()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from response_mart.functions.text import norm_upper
 from response_mart.functions.times import parse_dispatch_time, seconds_between
 from response_mart.operators.episodes import episodes
-from response_mart.streaming.batchlog import BatchLog, RunningMax
+from response_mart.streaming.batchlog import BatchLog, RunningMax, max_micros, micros_literal
 
 SIXTY_DAYS = 60 * 86400
 
@@ -26,12 +26,12 @@ def late_floors(rows: DataFrame, carried, lateness_seconds: int) -> DataFrame:
     """Per landing day of the batch: the earliest incident time that is not late.
 
     ``rows`` holds ``landed_on`` and parsed time ``t``; ``carried`` is the greatest
-    time of earlier micro-batches (None before the first).
+    time of earlier micro-batches in epoch microseconds (None before the first).
     """
     days = rows.groupBy("landed_on").agg(F.max("t").alias("day_max"))
     days = days.withColumn("before", F.max("day_max").over(
         Window.orderBy("landed_on").rowsBetween(Window.unboundedPreceding, -1)))
-    prev = F.greatest(F.col("before"), F.lit(carried).cast("timestamp"))
+    prev = F.greatest(F.col("before"), micros_literal(carried))
     return days.select("landed_on", (prev - F.expr(f"INTERVAL {lateness_seconds} SECONDS"))
                        .alias("floor"))
 
@@ -64,7 +64,7 @@ class DailyResponseByBorough:
         self.partials.write(kept.groupBy("borough", F.to_date("t").alias("day")).agg(
             F.count(F.lit(1)).alias("incidents"), F.sum("s").alias("s"), F.count("s").alias("n")),
             batch_id)
-        self.marks.record(batch_id, rows.agg(F.max("t")).collect()[0][0])
+        self.marks.record(batch_id, max_micros(rows, "t"))
         rows.unpersist()
 
     def report(self) -> DataFrame:
@@ -115,7 +115,7 @@ class AlarmBoxSessions:
                            & F.col("alarm_box_number").isNotNull())
         self.events.write(drop_late(kept, floors).select("borough", "alarm_box_number", "t"),
                           batch_id)
-        self.marks.record(batch_id, timed.agg(F.max("t")).collect()[0][0])
+        self.marks.record(batch_id, max_micros(timed, "t"))
         first.unpersist()
         rows.unpersist()
 
