@@ -117,3 +117,27 @@ def test_change_merge_ignores_batching_and_repeats(spark, rows, seed):
             best[iid] = (cid, kind)
     expect_ids = {"1", "9"} - set(best) | {i for i, (_, k) in best.items() if k != "delete"}
     assert {r[0] for r in all_at_once} == expect_ids
+
+
+values_st = st.lists(st.tuples(st.sampled_from(["x", "y", None]), st.integers(-120, 400)),
+                     min_size=1, max_size=60)
+
+
+@SETTINGS
+@given(values_st)
+def test_nearest_rank_percentiles_match_definition(spark, rows):
+    import math
+
+    from response_mart.operators.incidents import nearest_rank_percentiles
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = {r.g: (r.p50, r.p90) for r in
+           nearest_rank_percentiles(df, ["g"], "v", {"p50": 50, "p90": 90}).collect()}
+    groups = defaultdict(list)
+    for g, v in rows:
+        groups[g].append(v)
+    expected = {}
+    for g, vs in groups.items():
+        vs.sort()
+        # Smallest value with at least ceil(q * n) values at or below it.
+        expected[g] = tuple(vs[math.ceil(q * len(vs) / 100) - 1] for q in (50, 90))
+    assert got == expected
