@@ -15,7 +15,7 @@ from response_mart.operators.calendar import build_dim_dates
 from response_mart.operators.checks import key_test_report
 from response_mart.session import new_run_dir, prepare
 from response_mart.sources.tables import curate_records, read_source
-from response_mart.sources.warehouse import materialize
+from response_mart.sources.warehouse import Warehouse, materialize
 
 
 def serving_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -48,10 +48,12 @@ def build_fact_response_times(spark: SparkSession, root: str) -> DataFrame:
 
 
 def avg_response_time_view(spark: SparkSession, root: str) -> DataFrame:
-    """Flagship over star tables built on the fly from every record."""
+    """Flagship over star tables built from every record; the stored aggregate is
+    dropped and rebuilt, and the stored rows are returned."""
     prepare(spark)
     _, fact, dates, locations, alarms = star_tables(spark, root)
-    return star.avg_response_time(fact, dates, locations, alarms)
+    agg = star.avg_response_time(fact, dates, locations, alarms)
+    return Warehouse(spark, new_run_dir(spark, "aggregate")).rebuild(agg, "avg_response_time")
 
 
 def avg_response_time_per_incident(spark: SparkSession, root: str) -> DataFrame:

@@ -44,6 +44,11 @@ class Warehouse:
            .option("path", self.path(table)).saveAsTable(self.name(table)))
         return self.table(table)
 
+    def rebuild(self, df: DataFrame, table: str) -> DataFrame:
+        """Drop the table, then store ``df`` under its name: a full refresh of a derived table."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        return self.replace(df, table)
+
     def create_partitioned(self, table: str, schema, partition_column: str,
                            properties: dict[str, str] | None = None,
                            replace: bool = False) -> None:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from response_mart.operators import star
 from response_mart.plans import report_jobs, star_jobs, warehouse_jobs
 from response_mart.session import new_run_dir
 from response_mart.sources.warehouse import Warehouse
@@ -15,8 +16,8 @@ def plan_of(df) -> str:
 
 
 def test_flagship_plan(spark):
-    df = star_jobs.avg_response_time_view(spark, data_dir("sf0.001"))
-    plan = plan_of(df)
+    _, fact, dates, locations, alarms = star_jobs.star_tables(spark, data_dir("sf0.001"))
+    plan = plan_of(star.avg_response_time(fact, dates, locations, alarms))
     assert not [k for k in FORBIDDEN if k in plan]
     assert "BroadcastHashJoin" in plan
     # Column pruning: the scans never read columns the flagship does not use.
