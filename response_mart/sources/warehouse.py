@@ -38,9 +38,14 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def replace(self, df: DataFrame, table: str) -> DataFrame:
-        """Store ``df`` as a fully rebuilt table and return the stored table."""
-        (df.write.mode("overwrite").format("parquet")
+    def replace(self, df: DataFrame, table: str, fmt: str = "parquet",
+                options: dict[str, str] | None = None) -> DataFrame:
+        """Store ``df`` as a fully rebuilt table and return the stored table.
+
+        ``fmt`` and ``options`` choose the storage format (any file source Spark
+        can write, Parquet by default).
+        """
+        (df.write.mode("overwrite").format(fmt).options(**(options or {}))
            .option("path", self.path(table)).saveAsTable(self.name(table)))
         return self.table(table)
 
