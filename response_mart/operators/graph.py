@@ -1,11 +1,10 @@
-"""Connected components of a bipartite item-link graph, by min-label propagation.
-
-Nodes (for example ZIP codes) are linked through shared hubs (alarm boxes). Each
-round gives every hub the smallest label of its nodes, then every node the
-smallest label of its hubs. Rounds stop when no label changes; the number of
-rounds grows with the graph's diameter, not its size. Labels are checkpointed
-to the shared folder every few rounds so the plan's lineage stays short and a
-lost executor recomputes from the last checkpoint.
+"""Connected components by alternating stars.
+
+Every round links each node's larger neighbours to its smallest neighbour (large
+star), then its smaller neighbours to the smallest one (small star). Paths halve as
+they go, so the rounds grow with the logarithm of a component's length. The loop
+ends when a round changes no link; the links are checkpointed to the shared folder
+each round, so a lost executor recomputes from the last round.
 """
 
 from __future__ import annotations
@@ -13,36 +12,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
+from response_mart.session import shared_root
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """Columns (node, component) for the nodes of ``links``; component is the smallest node linked to it.
+
+    ``links`` has two columns of one orderable type; direction, repeats, links of
+    a node to itself and NULL ends do not matter. Nodes without a link to another
+    node are left out.
+    """
+    shared_root(links.sparkSession)  # makes sure a reliable checkpoint folder is set
+    one, other = links.columns
+    down = (links.where(F.col(one) != F.col(other))
+            .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("to")).distinct().checkpoint())
+    state = None
+    while True:
+        both = down.union(down.select(F.col("to").alias("node"), F.col("node").alias("to")))
+        smallest = both.groupBy("node").agg(F.min("to").alias("least")).select("node", F.least("node", "least").alias("least"))
+        large = (both.join(smallest, "node").where(F.col("to") > F.col("node"))
+                 .select(F.col("to").alias("node"), F.col("least").alias("to")).distinct())
+        smallest = large.groupBy("node").agg(F.min("to").alias("least"))
+        small = large.join(smallest, "node").where(F.col("to") > F.col("least")).select(F.col("to").alias("node"), F.col("least").alias("to"))
+        down = small.union(smallest.select("node", F.col("least").alias("to"))).distinct().checkpoint()
+        last, state = state, down.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
+        if state == last:
+            return down.select("node", F.col("to").alias("component"))
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, node: str, hub: str) -> DataFrame:
-    """Columns (node, component, component_size); component = smallest node of the component.
+    """Columns (node, component, component_size) for nodes linked through shared hubs.
 
-    ``nodes`` holds every node (one column ``node``); ``links`` holds (hub, node) pairs.
+    ``nodes`` holds every node (one column ``node``); ``links`` holds (hub, node)
+    pairs. component is the smallest node of the component.
     """
-    spark = nodes.sparkSession
-    from response_mart.session import shared_root
-    shared_root(spark)  # makes sure a reliable checkpoint folder is set
-
-    nodes = nodes.select(F.col(node).alias("n")).distinct()
-    edges = links.select(F.col(hub).alias("h"), F.col(node).alias("n")).distinct()
-    edges = edges.checkpoint()
-    labels = nodes.select("n", F.col("n").alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        hub_labels = (edges.join(labels, "n").groupBy("h")
-                      .agg(F.min("label").alias("hl")))
-        offers = edges.join(hub_labels, "h").groupBy("n").agg(F.min("hl").alias("offer"))
-        new = (labels.join(offers, "n", "left")
-                     .select("n", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                             F.coalesce(F.col("offer") < F.col("label"), F.lit(False))
-                              .alias("_changed"))
-                     .checkpoint())
-        changed = new.where(F.col("_changed")).limit(1).count()
-        labels = new.select("n", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
-    return (labels.join(sizes, "label")
-                  .select(F.col("n").alias(node), F.col("label").alias("component"),
-                          "component_size"))
+    members = links.select(F.col(hub).alias("hub"), F.col(node).alias("n")).distinct()
+    first = members.groupBy("hub").agg(F.min("n").alias("first"))
+    labels = component_labels(members.join(first, "hub").select("n", "first"))
+    labelled = (nodes.select(F.col(node).alias("node")).distinct().join(labels, "node", "left")
+                .select("node", F.coalesce("component", "node").alias("component")))
+    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
+    return labelled.join(sizes, "component").select(F.col("node").alias(node), "component", "component_size")
