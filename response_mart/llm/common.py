@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from response_mart.session import new_run_dir
 
@@ -59,3 +60,16 @@ def map_rows(df: DataFrame, schema: str, start: Callable[[], Callable[..., tuple
                     [pa.array(values, field.type) for values, field in zip(columns, arrow)], schema=arrow)
 
     return df.mapInArrow(run, schema)
+
+
+def join_documents(docs: DataFrame, found: DataFrame, how: str = "left") -> DataFrame:
+    """Bring findings back to whole documents.
+
+    ``found`` has one row per document, told by doc_id and text_hash (xxhash64 of
+    the text). Returns each row of ``docs`` as the struct ``document``, so that its
+    columns cannot clash with those of ``found``.
+    """
+    packed = docs.select(F.struct(*docs.columns).alias("document"))
+    found = found.withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})
+    return packed.join(found, F.expr(
+        "document.doc_id <=> found_id and xxhash64(document.text) = found_hash"), how).drop("found_id", "found_hash")

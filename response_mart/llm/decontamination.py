@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from response_mart.llm.common import stored, table
+from response_mart.llm.common import join_documents, stored, table
 
 #: Everything in ASCII but digits and lower-case letters separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -58,7 +58,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, broadcast_bytes: i
     """Words of each document that occur in benchmark windows, and the items they come from.
 
     A window is 13 consecutive words of an item; an item of fewer words, but not
-    none, is one window. Returns doc_id, n_words, n_hit, n_items and item_ids (as
+    none, is one window. Returns doc_id, text_hash, n_words, n_hit, n_items and item_ids (as
     sorted strings). NULL texts have no words; a NULL item_id hits words but is
     no item; rows that repeat a doc_id are judged by their own texts. Fingerprints
     are broadcast while their table is under ``broadcast_bytes``, else shuffled.
@@ -87,7 +87,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, broadcast_bytes: i
     counted = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                           F.coalesce(F.regexp_count("text", F.lit(RAW_WORD)), F.lit(0)).cast("long").alias("n_words")).alias("d")
     return counted.join(found, F.expr("d.doc_id <=> f.doc_id and d.text_hash = f.text_hash"), "left").select(
-        "d.doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+        "d.doc_id", "d.text_hash", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce(F.size("item_ids").cast("long"), F.lit(0)).alias("n_items"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
 
@@ -107,6 +107,12 @@ def is_contaminated(n_hit: Column, n_words: Column) -> Column:
     return (n_hit > 0) & (20 * n_hit >= n_words)
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the documents that hold benchmark text."""
+    found = find_contamination(docs, benchmark).where(is_contaminated(F.col("n_hit"), F.col("n_words")))
+    return join_documents(docs, found.select("doc_id", "text_hash").distinct(), "left_anti").select("document.*")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Contamination of every document, with a digest of the items found in it."""
     found = find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from response_mart.llm.common import map_rows, stored, table
+from response_mart.llm.common import join_documents, map_rows, stored, table
 from response_mart.llm.word_hashes import hash_runs, hash_spans, hash_words, mix
 
 SPAN, MINIMISER = 20, 6
@@ -130,7 +130,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 
     branches = (compacted.where("branches and not coalesce(repeats, false)").groupBy(*DOCUMENT)
                 .agg(F.collect_list(F.struct("start", "edges")).alias("paths")))
-    opened = stored(_map_texts(_join_texts(texts, branches, "inner").select(*DOCUMENT, "text", "paths"), _open_edges), "edges")
+    opened = stored(_map_texts(join_documents(texts, branches, "inner").select("document.*", "paths"), _open_edges), "edges")
     again = Window.partitionBy("content").orderBy(*COORDINATES)
     repeated_edges = (opened.where("is_first").withColumn("place", F.dense_rank().over(again)).where("place > 1"))
 
@@ -140,11 +140,6 @@ def find_repeats(docs: DataFrame) -> DataFrame:
             .groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "edges")).alias("repeats")))
 
 
-def _join_texts(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    found = found.withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})
-    return texts.join(found, F.expr("doc_id <=> found_id and text_hash = found_hash"), how).drop("found_id", "found_hash")
-
-
 def split_repeats(text: str | None, repeats: list[dict] | None) -> tuple[list[tuple[int, int]], np.ndarray]:
     """Byte ranges of a text's words, and which of them repeated edges cover."""
     words = [match.span() for match in WORD.finditer((text or "").encode())]
@@ -171,18 +166,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Texts without repeats are left untouched, NULL ones stay NULL. A text that
     repeats throughout becomes empty.
     """
-    others = [name for name in docs.columns if name != "text"]
-    packed = docs.select(F.struct(*others).alias("others"), "doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    joined = _join_texts(packed, find_repeats(docs), "left")
-    cut = F.udf(cut_repeats, "string")
-    text = F.when(F.col("repeats").isNull(), F.col("text")).otherwise(cut("text", "repeats"))
-    return joined.select("others.*", text.alias("text")).select(*docs.columns)
+    cut = F.udf(cut_repeats, "string", useArrow=False)
+    text = F.when(F.col("repeats").isNull(), F.col("document.text")).otherwise(cut("document.text", "repeats"))
+    return join_documents(docs, find_repeats(docs)).select(
+        *(text.alias(name) if name == "text" else F.col(f"document.`{name}`") for name in docs.columns))
 
 
 def repeated_span_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Words, removed words and a digest of the kept words of every document."""
     docs = table(spark, folder, "documents")
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
     def start():
         def row(doc_id, text, repeats):
@@ -196,5 +188,5 @@ def repeated_span_digest(spark: SparkSession, folder: str) -> DataFrame:
 
         return row
 
-    return map_rows(_join_texts(texts, find_repeats(docs), "left").select("doc_id", "text", "repeats"),
+    return map_rows(join_documents(docs.select("doc_id", "text"), find_repeats(docs)).select("document.*", "repeats"),
                     "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string", start)
