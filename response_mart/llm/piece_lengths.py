@@ -18,6 +18,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from response_mart.llm.common import map_rows, table, tokenizer_path
+from response_mart.llm.pieces import byte_symbols
 
 ROOT, NONE = 0, -1
 #: How the vocabulary's tokenizer splits lower-cased text into words; white space goes.
@@ -27,13 +28,6 @@ LATIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
 BEYOND_LATIN = re.compile("[^\x00-\x1b\x20-\x7fÀ-ɏ]").search
 
 
-def byte_symbols() -> dict[str, int]:
-    """The printable character that stands for each byte in byte-level vocabularies, and the byte."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [byte for byte in range(256) if byte not in shown]
-    return {chr(byte): byte for byte in shown} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
-
-
 def read_entries(tokenizer_json: str, word_end: str = "</w>") -> list[tuple[int, ...]]:
     """Vocabulary entries as symbols: bytes, and bytes + 256 for a word's last byte."""
     with open(tokenizer_json, encoding="utf-8") as file:

@@ -9,7 +9,6 @@ manifest names the parts and each part's base: the ids in all parts before it.
 
 from __future__ import annotations
 
-import os
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from response_mart.llm.common import stored, table, tokenizer_path
 from response_mart.llm.files import map_array, open_output
-from response_mart.llm.pieces import split_pieces
+from response_mart.llm.pieces import byte_symbols, split_pieces
 from response_mart.session import new_run_dir
 
 NO_ID = -(1 << 63)
@@ -31,26 +30,25 @@ NO_ID = -(1 << 63)
 class LibraryPieces(dict):
     """Ids of pieces as the tokenizer library gives them, remembered for up to ``most`` pieces.
 
-    The library splits text by the same pattern before it merges, so a text's ids
-    are its pieces' ids in a row.
+    The library splits text by the same pattern before its model merges each
+    piece, so a text's ids are its pieces' ids in a row.
     """
 
     def __init__(self, definition: str, dtype: str, most: int = 500_000):
         super().__init__()
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.model = Tokenizer.from_str(definition).model
+        self.symbols = {byte: symbol for symbol, byte in byte_symbols().items()}
         self.dtype = dtype
         self.most = most
 
-    def learn(self, pieces: list[str]) -> None:
-        new = list(set(pieces).difference(self))
-        if len(self) + len(new) > self.most:
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= self.most:
             self.clear()
-            new = list(set(pieces))
-        for piece, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[piece] = np.array(coded.ids, self.dtype).tobytes()
+        tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.symbols))
+        packed = self[piece] = np.array([token.id for token in tokens], self.dtype).tobytes()
+        return packed
 
 
 def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder: str) -> DataFrame:
@@ -74,12 +72,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder:
         for batch in batches:
             ids = ids or open_output(path + ".ids")
             for doc_id, text in zip(*batch.columns):
-                split = split_pieces(text.as_py() or "")
-                try:
-                    coded = b"".join(map(pieces.__getitem__, split)) + end
-                except KeyError:
-                    pieces.learn(split)
-                    coded = b"".join(map(pieces.__getitem__, split)) + end
+                coded = b"".join(map(pieces.__getitem__, split_pieces(text.as_py() or ""))) + end
                 ids.write(coded)
                 offsets.append(offsets[-1] + len(coded) // len(end))
                 doc_ids.append(NO_ID if doc_id.as_py() is None else doc_id.as_py())
