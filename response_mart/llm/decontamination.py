@@ -33,6 +33,14 @@ def _positions(length: int) -> Column:
     return F.sequence(F.lit(0), F.size("words") - length)
 
 
+def _short_window(length: int):
+    """Struct of a window of a short item; its own hash is its fingerprint."""
+    def window(i: Column) -> Column:
+        hashed = F.xxhash64(F.lit(length), *(F.get("words", i + j) for j in range(length)))
+        return F.struct(i.alias("at"), F.lit(length).alias("length"), hashed.alias("mark"), hashed.alias("window"))
+    return window
+
+
 def _windows(texts: DataFrame, short: list[int]) -> DataFrame:
     """One row per window of WINDOW words, and of each length in ``short``: position, length, fingerprint and hash."""
     grams = texts.withColumn("words", _word_hashes(F.col("text"))).withColumn("grams", F.when(
@@ -44,10 +52,7 @@ def _windows(texts: DataFrame, short: list[int]) -> DataFrame:
         F.xxhash64(F.get("grams", i), F.get("grams", i + WINDOW - GRAM)).alias("window"))))
     parts = [whole]
     for length in short:
-        def window(i, length=length):
-            hashed = F.xxhash64(F.lit(length), *(F.get("words", i + j) for j in range(length)))
-            return F.struct(i.alias("at"), F.lit(length).alias("length"), hashed.alias("mark"), hashed.alias("window"))
-        parts.append(F.when(F.size("words") >= length, F.transform(_positions(length), window)))
+        parts.append(F.when(F.size("words") >= length, F.transform(_positions(length), _short_window(length))))
     found = F.concat(*(F.coalesce(part, F.array().cast(
         "array<struct<at:int,length:int,mark:bigint,window:bigint>>")) for part in parts)) if short else whole
     others = [name for name in texts.columns if name != "text"]
