@@ -21,7 +21,8 @@ def line_text(c="line") -> F.Column:
 
 
 def field_count(text: F.Column) -> F.Column:
-    masked = F.regexp_replace(text, r'"(?:[^"]|"")*"', "q")
+    """Fields of a line. Quoted fields of any length are matched without backtracking."""
+    masked = F.regexp_replace(text, r'"[^"]*+(?:""[^"]*+)*+"', "q")
     return F.size(F.split(masked, ",", -1))
 
 

@@ -13,8 +13,6 @@ from response_mart.functions.text import norm_upper
 
 # Percentile sketch accuracy: rank error is at most 1/accuracy of the group size.
 PERCENTILE_ACCURACY = 10000
-# Target relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
 
 
 def approx_percentiles(values: DataFrame, keys: list[str], value: str,
@@ -28,41 +26,22 @@ def approx_percentiles(values: DataFrame, keys: list[str], value: str,
                       *[F.col("_q")[i].cast("long").alias(name) for i, name in enumerate(quantiles)])
 
 
-# Groups whose estimate is below this are counted exactly: a single register
-# collision would cost a small group more than the allowed relative error.
-EXACT_BELOW = 2000
+#: Bits of the distinct-count sketch: 2^14 registers, a relative error of about 0.8 %.
+SKETCH_BITS = 14
 
 
 def approx_distinct(records: DataFrame, keys: list, value: str) -> DataFrame:
     """Exact rows and an estimate of distinct values per group, never above rows.
 
-    Large groups use a HyperLogLog++ sketch (mergeable, built map-side). The
-    sketch hashes a salted 64-bit hash of the value, so values that happen to
-    share a register under the built-in hash seed are spread apart. Groups the
-    sketch puts below ``EXACT_BELOW`` are recounted exactly: only their rows
-    take part in that second, small aggregation.
+    One pass: sketches are built map-side and merged, whatever a group's size.
     """
     grouped = records.select(*keys, F.col(value).alias("_v"))
     names = [c for c in grouped.columns if c != "_v"]
-    salted = F.xxhash64(F.lit("distinct-count"), F.col("_v"))
-    est = grouped.groupBy(*names).agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(salted, DISTINCT_RSD).alias("_est"))
-    small = est.where(F.col("_est") < EXACT_BELOW).select(*names)
-    cond = None
-    for n in names:
-        c = grouped[n].eqNullSafe(small[n])
-        cond = c if cond is None else cond & c
-    exact = (grouped.join(small, cond, "left_semi").groupBy(*names)
-                    .agg(F.count_distinct("_v").alias("_exact")))
-    cond2 = None
-    for n in names:
-        c = est[n].eqNullSafe(exact[n])
-        cond2 = c if cond2 is None else cond2 & c
-    out = est.join(exact, cond2, "left").select(
-        *[est[n] for n in names], est["rows"].cast("long").alias("rows"),
-        F.least(F.coalesce(exact["_exact"], est["_est"]), est["rows"]).cast("long")
-         .alias("approx_incidents"))
-    return out
+    sketch = F.hll_sketch_agg("_v", SKETCH_BITS)
+    # A merged sketch is estimated from its registers alone, so the order of rows does not matter.
+    estimate = F.coalesce(F.hll_sketch_estimate(F.hll_union(sketch, sketch)), F.lit(0))
+    return grouped.groupBy(*names).agg(F.count(F.lit(1)).cast("long").alias("rows"), estimate.alias("_estimate")).select(
+        *names, "rows", F.least("_estimate", "rows").cast("long").alias("approx_incidents"))
 
 
 def heavy_hitters(records: DataFrame, item_cols: list, share: float) -> DataFrame:

@@ -57,9 +57,14 @@ class Warehouse:
     def create_partitioned(self, table: str, schema, partition_column: str,
                            properties: dict[str, str] | None = None,
                            replace: bool = False) -> None:
-        """Create a partitioned table from a schema if missing; ``replace`` drops it first."""
+        """Create a partitioned table from a schema if missing; ``replace`` empties and drops it first."""
         if replace:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+            if not self.exists(table) and path_exists(self.spark, self.path(table)):
+                self.create_partitioned(table, schema, partition_column)
+            if self.exists(table):
+                # The table lies at its own path, so dropping it alone would leave its rows there.
+                self._insert(self.spark.createDataFrame([], self.table(table).schema), table, overwrite=True, mode="static")
+                self.spark.sql(f"DROP TABLE {self.name(table)}")
         props = ""
         if properties:
             props = " TBLPROPERTIES (" + ", ".join(
@@ -88,10 +93,11 @@ class Warehouse:
         finally:
             self.spark.catalog.dropTempView(view)
 
-    def reload(self, df: DataFrame, table: str, partition_column: str) -> None:
-        """Replace the whole contents of a partitioned table with ``df``, creating it if missing."""
+    def reload(self, df: DataFrame, table: str, partition_column: str,
+               properties: dict[str, str] | None = None) -> None:
+        """Replace the whole contents of a partitioned table with ``df``, creating it with ``properties`` if missing."""
         if not self.exists(table):
-            self.create_partitioned(table, df.schema, partition_column)
+            self.create_partitioned(table, df.schema, partition_column, properties)
         self._insert(df, table, overwrite=True, mode="static")
 
     def append(self, df: DataFrame, table: str, partition_column: str) -> None:

@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from response_mart.sources.landing import BINARY_FILE_SCHEMA, file_lines, ingest_lines
+from response_mart.streaming.sources import MAX_FILE_AGE
 
 
 def landed_records_stream(spark: SparkSession, landing_root: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame of typed records, one per data line of each new CSV file."""
     reader = (spark.readStream.schema(BINARY_FILE_SCHEMA).format("binaryFile")
-                   .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv"))
+                   .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+                   .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(landing_root)

@@ -14,10 +14,14 @@ from pyspark.sql.types import StructType
 
 from response_mart.functions.times import parse_dispatch_time
 
+#: File streams skip files this much older than the newest one; far beyond any delay, so that none is lost.
+MAX_FILE_AGE = "36500d"
+
 
 def parquet_stream(spark: SparkSession, folder: str, schema: StructType,
                    files_per_trigger: int = 1) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_trigger))
+                 .option("maxFileAge", MAX_FILE_AGE)
                  .option("recursiveFileLookup", "true").parquet(folder))
 
 
