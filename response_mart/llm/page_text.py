@@ -189,14 +189,16 @@ def extract_text(pages: DataFrame, fewest_pages: int = 5, least_share: float = 0
     template = (trees.select("host", "hash", "page_hash").distinct().groupBy("host", "hash").agg(F.count("*").alias("seen"))
                 .where(F.col("seen") >= fewest_pages).join(sizes, "host")
                 .where(F.col("seen") >= least_share * F.col("pages")).select("host", "hash"))
-    # In a page that marks its article, everything around it is gone already.
     found = trees.where("not marked").join(template, ["host", "hash"]).groupBy("row").agg(F.collect_list("hash").alias("template"))
 
     def finish():
         return lambda page_id, url, *blocks: (page_id, url, _main_text(*blocks))
 
-    return map_rows(read.join(found, "row", "left").select("page_id", "url", "texts", "owners", "parents", "hashes", "template"),
-                    "page_id bigint, url string, text string", finish)
+    # A page that marks its article has lost everything around it already, so it skips the join.
+    columns = ["page_id", "url", "texts", "owners", "parents", "hashes", "template"]
+    others = read.where("not marked").join(found, "row", "left").select(columns)
+    articles = read.where("marked").withColumn("template", F.lit(None).cast("array<bigint>")).select(columns)
+    return map_rows(articles.union(others), "page_id bigint, url string, text string", finish)
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
