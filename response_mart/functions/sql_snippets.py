@@ -25,12 +25,12 @@ def norm(c: str) -> str:
     return f"upper(trim({c}))"
 
 
-_TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in SOURCE_COLUMNS)
+TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in SOURCE_COLUMNS)
 
 # One row per incident id: the latest landed version, ties broken by the greatest row.
 LATEST_CTE = f"""latest AS (
   SELECT * EXCLUDE (_rn) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY starfire_incident_id
-      ORDER BY landed_on DESC NULLS LAST, {_TIE_ORDER}) AS _rn
+      ORDER BY landed_on DESC NULLS LAST, {TIE_ORDER}) AS _rn
     FROM dispatch_incidents) WHERE _rn = 1)"""

@@ -57,3 +57,26 @@ def load_per_hour(intervals: DataFrame, key: str, start: str, end: str,
                - F.unix_micros(F.greatest(F.col(start), F.col("hour_start")))) / 1e6
     return pieces.groupBy(key, "hour_start").agg(
         (F.sum(F.col(weight) * overlap) / 3600.0).cast("double").alias("unit_load"))
+
+
+def open_at(points: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str) -> DataFrame:
+    """``points`` with ``open``: how many of the key's intervals hold the instant ``at``.
+
+    An interval holds its start but not its end. Starts less ends up to an instant
+    are the open intervals, so each interval is two events wherever it reaches. A
+    day's events are summed up within the day; the balance of all days before comes
+    from daily totals.
+    """
+    point = F.struct(*points.columns)
+    events = points.select(key, F.col(at).alias("instant"), F.lit(0).alias("delta"), point.alias("point")).unionByName(
+        intervals.select(key, F.explode(F.array(
+            F.struct(F.col(start).alias("instant"), F.lit(1).alias("delta")),
+            F.struct(F.col(end).alias("instant"), F.lit(-1).alias("delta")))).alias("e")).select(key, "e.*"),
+        allowMissingColumns=True).withColumn("day", F.to_date("instant"))
+    daily = events.groupBy(key, "day").agg(F.sum("delta").alias("change"))
+    days_before = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = daily.select(key, "day", F.coalesce(F.sum("change").over(days_before), F.lit(0)).alias("carried"))
+    # The range frame takes in all events of the same instant.
+    so_far = Window.partitionBy(key, "day").orderBy("instant").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (events.withColumn("within", F.sum("delta").over(so_far)).where("point is not null")
+            .join(carried, [key, "day"]).select("point.*", (F.col("carried") + F.col("within")).alias("open")))

@@ -13,6 +13,7 @@ from response_mart.functions import sql_snippets as q
 from response_mart.operators import episodes as ep
 from response_mart.operators import incidents as inc
 from response_mart.operators import intervals as iv
+from response_mart.operators import trends
 from response_mart.operators.versions import latest_versions
 from response_mart.session import prepare
 from response_mart.sources.tables import read_source
@@ -144,6 +145,30 @@ def repeat_alarm_episodes(spark, root):
                        F.col("incidents").cast("long")))
 
 
+def response_trend_by_zip5(spark, root):
+    return trends.response_trend_by_zip5(view(spark, root))
+
+
+def monthly_figure_restatements(spark, root):
+    prepare(spark)
+    rows = records(spark, root)
+    # One entry per landed batch: a short list.
+    days = [r[0].isoformat() for r in rows.select("landed_on").distinct().orderBy("landed_on").collect()]
+    return trends.monthly_figure_restatements(rows, days)
+
+
+def response_time_by_open_incidents(spark, root):
+    """Mean response seconds by how many other incidents of the borough were open at assignment."""
+    v = view(spark, root).where(F.col("borough").isNotNull())
+    is_open = F.coalesce(F.col("t_close") > F.col("t_incident"), F.lit(False))
+    itself = is_open & F.col("t_assign").between(F.col("t_incident"), F.col("t_close")) & (F.col("t_assign") < F.col("t_close"))
+    measured = v.where(F.col("response_seconds").isNotNull()).select(
+        "borough", "t_assign", "response_seconds", itself.cast("int").alias("itself"))
+    counted = iv.open_at(measured, v.where(is_open), "borough", "t_assign", "t_incident", "t_close")
+    return counted.groupBy("borough", (F.col("open") - F.col("itself")).alias("open_incidents")).agg(
+        F.count(F.lit(1)).alias("incidents"), F.avg("response_seconds").alias("avg_response_seconds"))
+
+
 # Reference SQL (DuckDB) for the report jobs.
 
 _TI = q.parse_time("incident_datetime")
@@ -370,3 +395,34 @@ SELECT borough, hour_of_day, max(n)::BIGINT AS incidents, avg(s)::DOUBLE AS mean
        min(CASE WHEN rk * 100 >= n * 50 THEN s END)::BIGINT AS p50_dispatch_seconds,
        min(CASE WHEN rk * 100 >= n * 90 THEN s END)::BIGINT AS p90_dispatch_seconds
 FROM k GROUP BY borough, hour_of_day"""
+
+RESPONSE_TREND_BY_ZIP5_SQL = f"""{_VIEW},
+z AS (SELECT CASE WHEN regexp_full_match(trim(zipcode), '\\d{{5}}(-\\d{{4}})?') THEN substr(trim(zipcode), 1, 5)
+                  WHEN regexp_full_match(trim(zipcode), '\\d{{1,4}}') THEN lpad(trim(zipcode), 5, '0') END AS zip5,
+             date_trunc('month', t_incident)::DATE AS month, response_seconds FROM v),
+m AS (SELECT zip5, month, count(*) AS responses, avg(response_seconds) AS avg_response_seconds FROM z
+      WHERE zip5 IS NOT NULL AND month IS NOT NULL AND response_seconds IS NOT NULL GROUP BY ALL)
+SELECT m.*, p.avg_response_seconds AS prior_avg_seconds,
+       m.avg_response_seconds - p.avg_response_seconds AS change_seconds
+FROM m LEFT JOIN m p ON p.zip5 = m.zip5 AND p.month + INTERVAL 12 MONTH = m.month"""
+
+MONTHLY_FIGURE_RESTATEMENTS_SQL = f"""
+WITH days AS (SELECT landed_on AS published_on, lag(landed_on) OVER (ORDER BY landed_on) AS day_before
+              FROM (SELECT DISTINCT landed_on FROM dispatch_incidents)),
+known AS (SELECT r.*, published_on, row_number() OVER (
+            PARTITION BY published_on, starfire_incident_id ORDER BY landed_on DESC, {q.TIE_ORDER}) AS place
+          FROM days JOIN dispatch_incidents r ON landed_on <= published_on),
+figures AS (SELECT date_trunc('month', {_TI})::DATE AS month, published_on, count(*) AS incidents,
+                   avg({q.seconds(_TA, _TS)}) AS avg_response_seconds
+            FROM known WHERE place = 1 AND {_TI} IS NOT NULL GROUP BY ALL)
+SELECT f.*, p.avg_response_seconds AS previous_avg_seconds
+FROM figures f JOIN days USING (published_on)
+LEFT JOIN figures p ON p.month = f.month AND p.published_on = day_before"""
+
+RESPONSE_TIME_BY_OPEN_INCIDENTS_SQL = f"""{_VIEW},
+counted AS (SELECT m.borough, m.starfire_incident_id, any_value(m.response_seconds) AS s,
+                   count(o.starfire_incident_id) AS open_incidents
+            FROM v m LEFT JOIN v o ON o.borough = m.borough AND o.t_incident <= m.t_assign AND m.t_assign < o.t_close
+                                  AND o.t_incident < o.t_close AND o.starfire_incident_id <> m.starfire_incident_id
+            WHERE m.borough IS NOT NULL AND m.response_seconds IS NOT NULL GROUP BY ALL)
+SELECT borough, open_incidents, count(*) AS incidents, avg(s) AS avg_response_seconds FROM counted GROUP BY ALL"""

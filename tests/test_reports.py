@@ -28,6 +28,9 @@ CASES = [
     (j.response_time_by_unit_mix, j.RESPONSE_TIME_BY_UNIT_MIX_SQL),
     (j.close_duration_by_classification, j.CLOSE_DURATION_BY_CLASSIFICATION_SQL),
     (j.dispatch_delay_percentiles, j.DISPATCH_DELAY_PERCENTILES_SQL),
+    (j.response_trend_by_zip5, j.RESPONSE_TREND_BY_ZIP5_SQL),
+    (j.monthly_figure_restatements, j.MONTHLY_FIGURE_RESTATEMENTS_SQL),
+    (j.response_time_by_open_incidents, j.RESPONSE_TIME_BY_OPEN_INCIDENTS_SQL),
 ]
 
 
