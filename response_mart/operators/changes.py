@@ -13,10 +13,10 @@ so it costs a single shuffle on the id with map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from response_mart.schemas import INCIDENT_ID, SOURCE_COLUMNS
+from response_mart.schemas import BATCH_DATE, INCIDENT_ID, SOURCE_COLUMNS
 
 
 def initial_state(base: DataFrame) -> DataFrame:
@@ -65,3 +65,35 @@ def state_as_of(base: DataFrame, changes: DataFrame, instant: str) -> DataFrame:
     """Every incident as it stood at ``instant``: only changes made by then apply."""
     made = changes.where(F.col("changed_at") <= F.to_timestamp(F.lit(instant)))
     return apply_change_feed(base, made)
+
+
+def revision_log(records: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per field that a new version of an incident altered, with its old and new value as text.
+
+    An incident's versions are its greatest row of each landing day, then its
+    changes by change id, repeated deliveries once. A delete is one row named
+    ``deleted``, and what follows it is a fresh start. Only an incident's own
+    versions are put in order, one row at a time.
+    """
+    fields = [name for name in SOURCE_COLUMNS if name != INCIDENT_ID]
+    row = F.struct(*fields).alias("row")
+    delivered = records.select(INCIDENT_ID, F.lit("batch").alias("source"), F.col(BATCH_DATE).alias("landed"),
+                               F.lit(None).cast("long").alias("change_id"), F.lit(False).alias("deleted"), row)
+    changed = changes.select(INCIDENT_ID, F.lit("change").alias("source"), F.lit(None).cast("date").alias("landed"),
+                             "change_id", (F.col("change_type") == "delete").alias("deleted"), row)
+    versions = delivered.unionByName(changed).groupBy(INCIDENT_ID, "source", "landed", "change_id").agg(
+        F.max(F.struct("deleted", "row")).alias("v")).select(INCIDENT_ID, "source", "landed", "change_id", "v.*")
+    # 'batch' sorts before 'change'.
+    order = Window.partitionBy(INCIDENT_ID).orderBy("source", "landed", "change_id")
+    numbered = versions.withColumns({"version": F.row_number().over(order), "was_deleted": F.lag("deleted").over(order),
+                                     "before": F.lag("row").over(order)})
+
+    def entry(name: str, old, new):
+        return F.struct(F.lit(name).alias("column_name"), old.cast("string").alias("old_value"), new.cast("string").alias("new_value"))
+
+    altered = F.filter(F.array(*(
+        F.when(~F.col("before")[name].eqNullSafe(F.col("row")[name]), entry(name, F.col("before")[name], F.col("row")[name]))
+        for name in fields)), lambda found: found.isNotNull())
+    found = F.when(F.col("deleted"), F.array(entry("deleted", F.lit(None), F.lit(None)))).when(~F.col("was_deleted"), altered)
+    return numbered.select(INCIDENT_ID, "version", "source", F.explode(found).alias("e")).select(
+        INCIDENT_ID, "version", "source", "e.*")

@@ -14,6 +14,7 @@ from response_mart.operators import quality
 from response_mart.operators import sketches as sk
 from response_mart.operators.incidents import incident_view
 from response_mart.operators.versions import latest_versions
+from response_mart.schemas import SOURCE_COLUMNS
 from response_mart.session import new_run_dir, prepare
 from response_mart.sources.tables import curate_records, read_source
 from response_mart.sources.warehouse import Warehouse
@@ -79,6 +80,11 @@ def apply_change_feed(spark: SparkSession, root: str) -> DataFrame:
     return ch.live_rows(wh.replace(merged, "incident_state"))
 
 
+def incident_revision_log(spark, root):
+    """Every field that a later batch or change altered in an incident."""
+    return ch.revision_log(_records(spark, root), read_source(spark, root, "dispatch_changes"))
+
+
 def incident_state_as_of(spark, root):
     base = latest_versions(_records(spark, root))
     return ch.state_as_of(base, read_source(spark, root, "dispatch_changes"), STATE_INSTANT)
@@ -298,3 +304,22 @@ SELECT coalesce(m.file_name, c.file_name) AS file_name, m.declared_rows, c.count
             WHEN m.declared_rows <> c.counted_rows THEN 'count_mismatch'
             WHEN m.file_bytes <> c.counted_bytes THEN 'bytes_mismatch' ELSE 'match' END AS status
 FROM m FULL JOIN c ON m.file_name = c.file_name"""
+
+_REVISED = [c for c in SOURCE_COLUMNS if c != "starfire_incident_id"]
+INCIDENT_REVISION_LOG_SQL = f"""
+WITH landed AS (SELECT *, row_number() OVER (PARTITION BY starfire_incident_id, landed_on ORDER BY {q.TIE_ORDER}) AS place
+                FROM dispatch_incidents),
+versions AS (
+  SELECT 'batch' AS source, landed_on, NULL::BIGINT AS change_id, false AS deleted, {", ".join(SOURCE_COLUMNS)}
+  FROM landed WHERE place = 1
+  UNION ALL SELECT DISTINCT 'change', NULL::DATE, change_id, change_type = 'delete', {", ".join(SOURCE_COLUMNS)}
+  FROM dispatch_changes),
+numbered AS (
+  SELECT *, row_number() OVER o::INTEGER AS version, lag(deleted) OVER o AS was_deleted,
+         {", ".join(f"lag({c}) OVER o AS old_{c}" for c in _REVISED)}
+  FROM versions WINDOW o AS (PARTITION BY starfire_incident_id ORDER BY source, landed_on, change_id))
+SELECT starfire_incident_id, version, source, 'deleted' AS column_name, NULL::VARCHAR AS old_value, NULL::VARCHAR AS new_value
+FROM numbered WHERE deleted
+""" + "".join(f"""UNION ALL SELECT starfire_incident_id, version, source, '{c}', old_{c}::VARCHAR, {c}::VARCHAR
+FROM numbered WHERE NOT deleted AND NOT was_deleted AND old_{c} IS DISTINCT FROM {c}
+""" for c in _REVISED)

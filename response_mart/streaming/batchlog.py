@@ -16,20 +16,26 @@ from response_mart.session import path_exists
 
 
 class BatchLog:
-    """Rows written per micro-batch under ``<path>/batch_id=<n>``."""
+    """Rows written per micro-batch under ``<path>/batch_id=<n>``.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``schema`` is needed where a batch may leave no file, as an empty one with
+    partitions does.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = schema
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+    def write(self, df: DataFrame, batch_id: int, *partitions: str) -> None:
+        df.write.mode("overwrite").partitionBy(*partitions).parquet(f"{self.path}/batch_id={batch_id}")
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """All batches' rows (or those of batches before ``before``); None if nothing was written."""
         if not path_exists(self.spark, self.path):
             return None
-        df = self.spark.read.parquet(self.path)
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        df = reader.parquet(self.path)
         if before is not None:
             df = df.where(F.col("batch_id") < before)
         return df

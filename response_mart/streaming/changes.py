@@ -17,30 +17,27 @@ CHANGE_FIELDS = ["change_id", "change_type", "changed_at", "received_at", "starf
 class DeliveryDedupe:
     """Passes each change on once, dropping repeated deliveries of a change_id.
 
-    Deduplication state is bounded: a passed change_id is remembered until
-    deliveries received more than ``horizon_seconds`` after it have arrived;
-    a repeat arriving later than that passes again. Unlike a watermark filter,
-    a first delivery is never dropped for arriving late.
+    The output itself is the memory, so no repeat passes however late it comes.
+    Deliveries of one change carry the same ``received_at``; the output is kept by
+    received day, and a batch looks only into the days that its own rows carry.
     """
 
-    def __init__(self, spark: SparkSession, path: str, horizon_seconds: int = 86400):
-        self.passed = BatchLog(spark, f"{path}/passed")
-        self.arrivals = RunningMax(spark, f"{path}/arrivals", "max_received_at")
-        self.horizon = horizon_seconds
+    def __init__(self, spark: SparkSession, path: str):
+        self.passed = BatchLog(spark, f"{path}/passed", "change_id long, change_type string, changed_at timestamp, "
+                               "received_at timestamp, starfire_incident_id string, batch_id int, received_day date")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*CHANGE_FIELDS)
-        first = rows.groupBy("change_id").agg(F.min(F.struct(*CHANGE_FIELDS)).alias("r")).select("r.*")
-        latest = self.arrivals.before(batch_id)
+        rows = batch.select(*CHANGE_FIELDS).withColumn("received_day", F.to_date("received_at"))
+        first = rows.groupBy("change_id").agg(F.min(F.struct(*rows.columns)).alias("r")).select("r.*")
         prior = self.passed.read(before=batch_id)
         if prior is not None:
-            if latest is not None:
-                # Only changes received within the horizon are still remembered.
-                keep_from = micros_literal(latest) - F.expr(f"INTERVAL {self.horizon} SECONDS")
-                prior = prior.where(F.col("received_at") >= keep_from)
-            first = first.join(prior.select("change_id"), "change_id", "left_anti")
-        self.passed.write(first.select(*CHANGE_FIELDS), batch_id)
-        self.arrivals.record(batch_id, max_micros(rows, "received_at"))
+            # A short list: the calendar days on which the batch's rows were received.
+            days = [r[0] for r in rows.select("received_day").distinct().collect()]
+            known = F.col("received_day").isin([day for day in days if day is not None])
+            if None in days:
+                known = known | F.col("received_day").isNull()
+            first = first.join(prior.where(known).select("change_id"), "change_id", "left_anti")
+        self.passed.write(first.select(*rows.columns), batch_id, "received_day")
 
     def deliveries(self) -> DataFrame:
         return self.passed.read().select(*CHANGE_FIELDS)

@@ -14,6 +14,7 @@ CASES = [
     (j.normalized_location_dimension, j.NORMALIZED_LOCATION_DIMENSION_SQL),
     (j.alarm_box_history_scd2, j.ALARM_BOX_HISTORY_SCD2_SQL),
     (j.apply_change_feed, j.APPLY_CHANGE_FEED_SQL),
+    (j.incident_revision_log, j.INCIDENT_REVISION_LOG_SQL),
     (j.incident_state_as_of, j.INCIDENT_STATE_AS_OF_SQL),
     (j.csv_landing_audit, j.CSV_LANDING_AUDIT_SQL),
     (j.manifest_reconciliation, j.MANIFEST_RECONCILIATION_SQL),
