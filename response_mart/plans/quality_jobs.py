@@ -74,10 +74,8 @@ def apply_change_feed(spark: SparkSession, root: str) -> DataFrame:
     base = latest_versions(_records(spark, root))
     changes = read_source(spark, root, "dispatch_changes")
     wh = Warehouse(spark, new_run_dir(spark, "incidents"))
-    state = wh.replace(ch.initial_state(base), "incident_state")
-    # Checkpointing cuts the merged plan loose from the files it replaces.
-    merged = ch.merge_changes(state, changes).checkpoint()
-    return ch.live_rows(wh.replace(merged, "incident_state"))
+    state = wh.store_version(ch.initial_state(base), "incident_state")
+    return ch.live_rows(wh.store_version(ch.merge_changes(state, changes), "incident_state"))
 
 
 def incident_revision_log(spark, root):

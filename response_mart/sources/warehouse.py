@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 from response_mart.session import path_exists, unique_name
 
 
+def _quoted(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
@@ -49,6 +54,21 @@ class Warehouse:
            .option("path", self.path(table)).saveAsTable(self.name(table)))
         return self.table(table)
 
+    def store_version(self, df: DataFrame, table: str) -> DataFrame:
+        """Store ``df`` as the table's next version, then point the table's name at it.
+
+        ``df`` may read the table itself. Readers see the old version or the new one,
+        never a part; a stop before the last step leaves the old one in place. Files of
+        old versions stay until someone removes them.
+        """
+        path = f"{self.path(table)}_versions/{unique_name('version')}"
+        df.write.parquet(path)
+        if self.exists(table):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
+        else:
+            self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet LOCATION '{path}'")
+        return self.table(table)
+
     def rebuild(self, df: DataFrame, table: str) -> DataFrame:
         """Drop the table, then store ``df`` under its name: a full refresh of a derived table."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
@@ -68,7 +88,7 @@ class Warehouse:
         props = ""
         if properties:
             props = " TBLPROPERTIES (" + ", ".join(
-                f"'{k}' = '{v}'" for k, v in properties.items()) + ")"
+                f"{_quoted(k)} = {_quoted(v)}" for k, v in properties.items()) + ")"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({schema.toDDL()}) USING parquet "
             f"PARTITIONED BY ({partition_column}) LOCATION '{self.path(table)}'{props}")
@@ -126,6 +146,19 @@ class Warehouse:
             self.spark.conf.set(key, before)
             self.spark.catalog.dropTempView(view)
 
+    def definition(self, table: str, properties: list[str]) -> DataFrame:
+        """What the catalog holds on a table: its columns, partition columns and the named properties.
+
+        One row per (item, name) with the column's type or the property's value.
+        """
+        columns = self.spark.catalog.listColumns(self.name(table))
+        stored = {row["key"]: row["value"] for row in self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()}
+        return self.spark.createDataFrame(
+            [("column", c.name.lower(), c.dataType) for c in columns]
+            + [("partition_column", c.name.lower(), c.dataType) for c in columns if c.isPartition]
+            + [("property", name, stored[name]) for name in properties if name in stored],
+            "item string, name string, value string")
+
     def partition(self, table: str, partition_column: str, value: str) -> DataFrame:
         """Rows of one partition, read through the table so only its files are listed."""
         return self.table(table).where(F.col(partition_column) == F.lit(value).cast("date"))
