@@ -26,10 +26,10 @@ def parquet_stream(spark: SparkSession, folder: str, schema: StructType,
 
 
 def change_feed_stream(spark: SparkSession, folder: str, schema: StructType,
-                       files_per_trigger: int = 1, delay: str = "1 day") -> DataFrame:
-    """Change records in arrival order; event time is ``received_at``."""
+                       files_per_trigger: int = 1, delay: str = "15 days") -> DataFrame:
+    """Change records in arrival order; event time is ``changed_at``, which can be two weeks back."""
     return parquet_stream(spark, folder, schema, files_per_trigger).withWatermark(
-        "received_at", delay)
+        "changed_at", delay)
 
 
 def landing_batches_stream(spark: SparkSession, folder: str, schema: StructType,
