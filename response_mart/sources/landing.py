@@ -3,15 +3,15 @@
 Landing copies one source export into ``<landing_root>/ingest_on=yyyy_MM_dd``
 as headerless CSV, replacing only that day's folder. Curation reads a landed
 day with an explicit 29-field schema (never inferred), types it and loads it
-into the curated table. File ingestion reads whole landed files so every record
-keeps its file and line number.
+into the curated table. File ingestion reads landed files line by line, a large
+file in several tasks, and every record keeps its file and line number.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,24 +95,26 @@ def curated_batch(spark: SparkSession, landing_root: str, day: str,
                         F.lit(source_from).alias("source_from"))
 
 
-# Landed files, read whole so each line keeps its number.
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-
-
-def file_lines(files: DataFrame, landing_root: str) -> DataFrame:
+def file_lines(pieces: DataFrame, landing_root: str) -> DataFrame:
     """One row per line of each file: source_file (path under the landing root), line_number, line.
 
-    Works on a batch or a streaming DataFrame of ``binaryFile`` rows.
+    ``pieces`` has the lines as Spark's text reader yields them, with ``file_path`` and
+    ``file_block_start`` of the piece of a file each was read from. Lines keep their order
+    inside a piece, so a line's number is its place there plus the lines of earlier pieces;
+    only one row per piece is shuffled.
     """
     root = landing_root.rstrip("/")
-    rel = F.regexp_replace("path", r"^.*?\Q" + root + r"\E/", "")
-    text = F.decode("content", "UTF-8")
-    # A final newline ends the last line; it does not start another. An empty file has no lines.
-    body = F.regexp_replace(text, r"\n$", "")
-    pieces = F.when(F.length(text) > 0, F.split(body, "\n", -1)).otherwise(F.array())
-    return files.select(rel.alias("source_file"),
-                        F.posexplode(pieces).alias("pos", "line")).select(
-        "source_file", (F.col("pos") + 1).cast("int").alias("line_number"), "line")
+    piece = ["file_path", "file_block_start"]
+    rows = pieces.withColumn("row", F.monotonically_increasing_id())
+    earlier = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(*piece).agg(F.min("row").alias("first_row"), F.count(F.lit(1)).alias("n")).select(
+        *piece, "first_row", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("lines_before"))
+    # The path comes percent-encoded; a plus sign in it is a plus sign.
+    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    return rows.join(starts, piece).select(
+        F.regexp_replace(path, r"^.*?\Q" + root + r"\E/", "").alias("source_file"),
+        (F.col("lines_before") + F.col("row") - F.col("first_row") + 1).cast("int").alias("line_number"),
+        F.col("value").alias("line"))
 
 
 def ingest_lines(lines: DataFrame) -> DataFrame:
