@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from response_mart.session import stored
+
 
 def episodes(events: DataFrame, keys: list[str], at: str, gap_seconds: int) -> DataFrame:
     """One row per episode: keys, start, end (last event time) and event count.
@@ -20,7 +22,7 @@ def episodes(events: DataFrame, keys: list[str], at: str, gap_seconds: int) -> D
     Consecutive events of a key at most ``gap_seconds`` apart (equal times
     included) belong to the same episode.
     """
-    ev = events.select(*keys, F.col(at).alias("at")).withColumn("bucket", F.to_date("at"))
+    ev = stored(events.select(*keys, F.col(at).alias("at")), "events").withColumn("bucket", F.to_date("at"))
     in_bucket = Window.partitionBy(*keys, "bucket").orderBy("at")
     by_bucket = Window.partitionBy(*keys).orderBy("bucket")
 

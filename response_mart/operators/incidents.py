@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from response_mart.functions.text import norm_upper
 from response_mart.functions.times import parse_dispatch_time, seconds_between
+from response_mart.session import stored
 
 
 def incident_view(incidents: DataFrame) -> DataFrame:
@@ -39,12 +40,13 @@ def monthly_incident_volume(v: DataFrame) -> DataFrame:
 
 def nearest_rank_percentiles(values: DataFrame, keys: list[str], value: str,
                              percents: dict[str, int]) -> DataFrame:
-    """Exact nearest-rank percentiles per group.
+    """Exact nearest-rank percentiles per group, with the group's ``n`` and ``mean``.
 
     For percent p the result is the smallest value v with at least
     ceil(p * n / 100) values <= v. Values are first counted per (group, value),
     so each group shrinks to its distinct values before a running count over
-    them picks each percentile; no group is ever gathered whole.
+    them picks each percentile; no group is ever gathered whole. Count and mean
+    come from the same counts, so the rows are read once.
     """
     hist = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
@@ -52,28 +54,16 @@ def nearest_rank_percentiles(values: DataFrame, keys: list[str], value: str,
     ranked = hist.withColumns({"_cum": F.sum("_c").over(w), "_n": F.sum("_c").over(total)})
     aggs = [F.min(F.when(F.col("_cum") * 100 >= F.col("_n") * p, F.col(value))).alias(name)
             for name, p in percents.items()]
-    return ranked.groupBy(*keys).agg(*aggs)
+    return ranked.groupBy(*keys).agg(
+        F.sum("_c").alias("n"), (F.sum(F.col(value) * F.col("_c")) / F.sum("_c")).alias("mean"), *aggs)
 
 
 def response_time_percentiles(v: DataFrame) -> DataFrame:
     rows = v.where(F.col("t_incident").isNotNull() & F.col("response_seconds").isNotNull())
     keys = ["borough", "year_number"]
-    stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                    F.avg("response_seconds").alias("mean_seconds"))
-    pct = nearest_rank_percentiles(rows.select(*keys, "response_seconds"), keys,
-                                   "response_seconds", {"p50": 50, "p90": 90})
-    return stats.join(pct, keys_eq(stats, pct, keys)).select(
-        *[stats[k] for k in keys], "n", pct["p50"].cast("long").alias("p50"),
-        pct["p90"].cast("long").alias("p90"), F.col("mean_seconds").cast("double"))
-
-
-def keys_eq(a: DataFrame, b: DataFrame, keys: list[str]):
-    """Join condition on keys that may be NULL (a NULL borough is its own group)."""
-    cond = None
-    for k in keys:
-        c = a[k].eqNullSafe(b[k])
-        cond = c if cond is None else cond & c
-    return cond
+    pct = nearest_rank_percentiles(rows, keys, "response_seconds", {"p50": 50, "p90": 90})
+    return pct.select(*keys, "n", F.col("p50").cast("long"), F.col("p90").cast("long"),
+                      F.col("mean").cast("double").alias("mean_seconds"))
 
 
 def dispatch_delay_by_hour(v: DataFrame) -> DataFrame:
@@ -203,10 +193,11 @@ def response_outliers(v: DataFrame, threshold: float = 3.0) -> DataFrame:
     Mean and deviation come from a grouped aggregate (one small row per group)
     joined back to the incidents, not from a window over each whole group.
     """
-    rows = v.where(F.col("t_incident").isNotNull() & F.col("response_seconds").isNotNull()
-                   & F.col("borough").isNotNull())
-    stats = rows.groupBy("borough", "year_number").agg(
-        F.avg("response_seconds").alias("_mean"), F.stddev_pop("response_seconds").alias("_sd"))
+    rows = stored(v.where(F.col("t_incident").isNotNull() & F.col("response_seconds").isNotNull()
+                          & F.col("borough").isNotNull())
+                   .select("starfire_incident_id", "borough", "year_number", "response_seconds"), "responses")
+    stats = stored(rows.groupBy("borough", "year_number").agg(
+        F.avg("response_seconds").alias("_mean"), F.stddev_pop("response_seconds").alias("_sd")), "response_stats")
     j = rows.join(stats, ["borough", "year_number"]).where(F.col("_sd") > 0)
     z = (F.col("response_seconds") - F.col("_mean")) / F.col("_sd")
     return (j.withColumn("z", z).where(F.abs("z") > threshold)
@@ -261,13 +252,10 @@ def response_time_by_unit_mix(v: DataFrame) -> DataFrame:
         F.col("engines_assigned_quantity").alias("engines"),
         F.col("ladders_assigned_quantity").alias("ladders"), "response_seconds")
     keys = ["engines", "ladders"]
-    stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("incidents"),
-                                    F.avg("response_seconds").cast("double")
-                                     .alias("mean_response_seconds"))
     med = nearest_rank_percentiles(rows, keys, "response_seconds", {"median_response_seconds": 50})
-    return stats.join(med, keys_eq(stats, med, keys)).select(
-        stats["engines"], stats["ladders"], "incidents", "mean_response_seconds",
-        F.col("median_response_seconds").cast("long"))
+    return med.select(*keys, F.col("n").alias("incidents"),
+                      F.col("mean").cast("double").alias("mean_response_seconds"),
+                      F.col("median_response_seconds").cast("long"))
 
 
 def close_duration_by_classification(v: DataFrame) -> DataFrame:
@@ -282,14 +270,11 @@ def close_duration_by_classification(v: DataFrame) -> DataFrame:
                     & (F.col("t_close") >= F.col("t_incident")))
              .select("borough", "incident_classification_group", secs.alias("close_seconds")))
     keys = ["borough", "incident_classification_group"]
-    stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("incidents"),
-                                    (F.avg("close_seconds") / 60.0).cast("double")
-                                     .alias("mean_close_minutes"))
     pct = nearest_rank_percentiles(rows, keys, "close_seconds",
                                    {"p50_close_seconds": 50, "p90_close_seconds": 90})
-    return stats.join(pct, keys_eq(stats, pct, keys)).select(
-        *[stats[k] for k in keys], "incidents", "mean_close_minutes",
-        F.col("p50_close_seconds").cast("long"), F.col("p90_close_seconds").cast("long"))
+    return pct.select(*keys, F.col("n").alias("incidents"),
+                      (F.col("mean") / 60.0).cast("double").alias("mean_close_minutes"),
+                      F.col("p50_close_seconds").cast("long"), F.col("p90_close_seconds").cast("long"))
 
 
 def dispatch_delay_percentiles(v: DataFrame) -> DataFrame:
@@ -302,11 +287,8 @@ def dispatch_delay_percentiles(v: DataFrame) -> DataFrame:
              .select("borough", F.hour("t_incident").alias("hour_of_day"),
                      seconds_between("t_incident", "t_assign").alias("dispatch_seconds")))
     keys = ["borough", "hour_of_day"]
-    stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("incidents"),
-                                    F.avg("dispatch_seconds").cast("double")
-                                     .alias("mean_dispatch_seconds"))
     pct = nearest_rank_percentiles(rows, keys, "dispatch_seconds",
                                    {"p50_dispatch_seconds": 50, "p90_dispatch_seconds": 90})
-    return stats.join(pct, keys_eq(stats, pct, keys)).select(
-        *[stats[k] for k in keys], "incidents", "mean_dispatch_seconds",
-        F.col("p50_dispatch_seconds").cast("long"), F.col("p90_dispatch_seconds").cast("long"))
+    return pct.select(*keys, F.col("n").alias("incidents"),
+                      F.col("mean").cast("double").alias("mean_dispatch_seconds"),
+                      F.col("p50_dispatch_seconds").cast("long"), F.col("p90_dispatch_seconds").cast("long"))

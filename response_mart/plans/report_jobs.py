@@ -15,7 +15,7 @@ from response_mart.operators import incidents as inc
 from response_mart.operators import intervals as iv
 from response_mart.operators import trends
 from response_mart.operators.versions import latest_versions
-from response_mart.session import prepare
+from response_mart.session import prepare, stored
 from response_mart.sources.tables import read_source
 
 
@@ -159,7 +159,8 @@ def monthly_figure_restatements(spark, root):
 
 def response_time_by_open_incidents(spark, root):
     """Mean response seconds by how many other incidents of the borough were open at assignment."""
-    v = view(spark, root).where(F.col("borough").isNotNull())
+    v = stored(view(spark, root).where(F.col("borough").isNotNull())
+               .select("borough", "t_incident", "t_assign", "t_close", "response_seconds"), "incident_times")
     is_open = F.coalesce(F.col("t_close") > F.col("t_incident"), F.lit(False))
     itself = is_open & F.col("t_assign").between(F.col("t_incident"), F.col("t_close")) & (F.col("t_assign") < F.col("t_close"))
     measured = v.where(F.col("response_seconds").isNotNull()).select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -42,6 +42,18 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/response_mart/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Writes ``df`` to a new folder under the shared root and reads it back.
+
+    For rows that a job reads more than once, and for statistics joined back to their
+    rows: a written table's size is known, so Spark broadcasts it where it is small
+    and shuffles where it is not.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def unique_name(prefix: str) -> str:
     """A name for a temporary view or database that no other call uses."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from response_mart.operators import star
-from response_mart.plans import report_jobs, star_jobs, warehouse_jobs
+from response_mart.plans import model_jobs, report_jobs, star_jobs, warehouse_jobs
 from response_mart.session import new_run_dir
 from response_mart.sources.warehouse import Warehouse
 from tests.conftest import data_dir
@@ -37,6 +37,20 @@ def test_reports_have_no_all_pairs_joins(spark):
         assert not [k for k in FORBIDDEN if k in plan], job.__name__
 
 
+def test_percentile_reports_read_the_records_once(spark):
+    for job in [report_jobs.response_time_percentiles, report_jobs.response_time_by_unit_mix,
+                report_jobs.close_duration_by_classification, report_jobs.dispatch_delay_percentiles]:
+        assert plan_of(job(spark, data_dir("sf0.001"))).count("FileScan") == 1, job.__name__
+
+
+def test_statistics_join_back_without_shuffling_incidents(spark):
+    for job in [report_jobs.response_outliers, model_jobs.predict_response_seconds,
+                model_jobs.predict_alarm_escalation, model_jobs.response_anomaly_scores]:
+        plan = plan_of(job(spark, data_dir("sf0.1")))
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, job.__name__
+        assert "dispatch_incidents.parquet" not in plan, job.__name__
+
+
 def test_partition_read_prunes_to_one_day(spark):
     history = warehouse_jobs.curated_history(spark, data_dir("sf0.001"))
     wh = Warehouse(spark, new_run_dir(spark, "plan-test"))

@@ -130,7 +130,7 @@ def test_nearest_rank_percentiles_match_definition(spark, rows):
 
     from response_mart.operators.incidents import nearest_rank_percentiles
     df = spark.createDataFrame(rows, "g string, v long")
-    got = {r.g: (r.p50, r.p90) for r in
+    got = {r.g: (r.p50, r.p90, r.n, round(r["mean"], 6)) for r in
            nearest_rank_percentiles(df, ["g"], "v", {"p50": 50, "p90": 90}).collect()}
     groups = defaultdict(list)
     for g, v in rows:
@@ -139,5 +139,5 @@ def test_nearest_rank_percentiles_match_definition(spark, rows):
     for g, vs in groups.items():
         vs.sort()
         # Smallest value with at least ceil(q * n) values at or below it.
-        expected[g] = tuple(vs[math.ceil(q * len(vs) / 100) - 1] for q in (50, 90))
+        expected[g] = (*(vs[math.ceil(q * len(vs) / 100) - 1] for q in (50, 90)), len(vs), round(sum(vs) / len(vs), 6))
     assert got == expected
