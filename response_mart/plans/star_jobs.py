@@ -13,7 +13,7 @@ from response_mart.functions import sql_snippets as q
 from response_mart.operators import star
 from response_mart.operators.calendar import build_dim_dates
 from response_mart.operators.checks import key_test_report
-from response_mart.session import new_run_dir, prepare
+from response_mart.session import new_run_dir, prepare, stored
 from response_mart.sources.tables import curate_records, read_source
 from response_mart.sources.warehouse import Warehouse, materialize
 
@@ -29,6 +29,13 @@ def star_tables(spark: SparkSession, root: str):
             star.dim_locations(serving), star.dim_alarm_levels(serving))
 
 
+def stored_star_tables(spark: SparkSession, root: str):
+    """Fact, calendar, location and alarm tables, each written once for checks that read them several times."""
+    _, fact, dates, locations, alarms = star_tables(spark, root)
+    return (stored(fact, "fact_response_times"), dates, stored(locations, "dim_locations"),
+            stored(alarms, "dim_alarm_levels"))
+
+
 def build_dim_locations(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     dim = star.dim_locations(serving_rows(spark, root))
@@ -63,7 +70,7 @@ def avg_response_time_per_incident(spark: SparkSession, root: str) -> DataFrame:
 
 def star_schema_key_tests(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    _, fact, dates, locations, alarms = star_tables(spark, root)
+    fact, dates, locations, alarms = stored_star_tables(spark, root)
     return key_test_report({
         "dim_locations": (locations, "location_key"),
         "dim_alarm_levels": (alarms, "alarm_key"),
@@ -74,14 +81,14 @@ def star_schema_key_tests(spark: SparkSession, root: str) -> DataFrame:
 
 def star_join_row_counts(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    _, fact, dates, locations, alarms = star_tables(spark, root)
+    fact, dates, locations, alarms = stored_star_tables(spark, root)
     flagship = star.avg_response_time(fact, dates, locations, alarms)
     return star.star_join_row_counts(fact, dates, locations, alarms, flagship)
 
 
 def star_referential_integrity(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    _, fact, dates, locations, alarms = star_tables(spark, root)
+    fact, dates, locations, alarms = stored_star_tables(spark, root)
     return star.star_referential_integrity(fact, dates, locations, alarms)
 
 
