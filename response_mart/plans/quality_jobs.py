@@ -69,13 +69,21 @@ def alarm_box_history_scd2(spark, root):
     return quality.alarm_box_history(_records(spark, root))
 
 
+INCIDENT_STATE = "incident_state"
+
+
+def merge_feed(wh: Warehouse, changes: DataFrame) -> DataFrame:
+    """Merges changes into the stored incidents and returns those that are left; a second run changes nothing."""
+    merged = ch.merge_changes(wh.table(INCIDENT_STATE), changes)
+    return ch.live_rows(wh.store_version(merged, INCIDENT_STATE))
+
+
 def apply_change_feed(spark: SparkSession, root: str) -> DataFrame:
     """Stores the deduplicated incidents, merges the whole change feed into them, returns the table."""
     base = latest_versions(_records(spark, root))
-    changes = read_source(spark, root, "dispatch_changes")
     wh = Warehouse(spark, new_run_dir(spark, "incidents"))
-    state = wh.store_version(ch.initial_state(base), "incident_state")
-    return ch.live_rows(wh.store_version(ch.merge_changes(state, changes), "incident_state"))
+    wh.store_version(ch.initial_state(base), INCIDENT_STATE)
+    return merge_feed(wh, read_source(spark, root, "dispatch_changes"))
 
 
 def incident_revision_log(spark, root):

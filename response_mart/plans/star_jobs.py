@@ -13,7 +13,7 @@ from response_mart.functions import sql_snippets as q
 from response_mart.operators import star
 from response_mart.operators.calendar import build_dim_dates
 from response_mart.operators.checks import key_test_report
-from response_mart.session import new_run_dir, prepare, stored
+from response_mart.session import new_run_dir, prepare, shared_root, stored
 from response_mart.sources.tables import curate_records, read_source
 from response_mart.sources.warehouse import Warehouse, materialize
 
@@ -55,12 +55,15 @@ def build_fact_response_times(spark: SparkSession, root: str) -> DataFrame:
 
 
 def avg_response_time_view(spark: SparkSession, root: str) -> DataFrame:
-    """Flagship over star tables built from every record; the stored aggregate is
-    dropped and rebuilt, and the stored rows are returned."""
+    """Mean response seconds over star tables built from every record.
+
+    There is one stored aggregate under the shared root. Every refresh builds it anew,
+    puts the new rows in the old ones' place and returns them.
+    """
     prepare(spark)
     _, fact, dates, locations, alarms = star_tables(spark, root)
     agg = star.avg_response_time(fact, dates, locations, alarms)
-    return Warehouse(spark, new_run_dir(spark, "aggregate")).rebuild(agg, "avg_response_time")
+    return Warehouse(spark, f"{shared_root(spark)}/response_mart/mart").store_version(agg, "avg_response_time")
 
 
 def avg_response_time_per_incident(spark: SparkSession, root: str) -> DataFrame:

@@ -4,12 +4,17 @@ import os
 
 from pyspark.sql import functions as F
 
+from response_mart.operators.changes import initial_state
 from response_mart.operators.graph import connected_components
 from response_mart.operators.landing_audit import field_count
 from response_mart.operators.sketches import approx_distinct
-from response_mart.session import new_run_dir
+from response_mart.operators.versions import latest_versions
+from response_mart.plans import quality_jobs, star_jobs
+from response_mart.session import new_run_dir, shared_root
+from response_mart.sources.tables import read_source
 from response_mart.sources.warehouse import Warehouse
 from response_mart.streaming.sources import parquet_stream
+from tests.conftest import data_dir
 
 
 def test_a_much_older_file_is_still_read(spark, tmp_path):
@@ -49,3 +54,22 @@ def test_distinct_counts_do_not_depend_on_partitions(spark):
     counts = [{row.k: row.approx_incidents for row in approx_distinct(rows.repartition(n), ["k"], "v").collect()} for n in (1, 7)]
     assert counts[0] == counts[1]
     assert counts[0]["few"] == 5 and abs(counts[0]["many"] / 4995 - 1) < 0.05
+
+
+def test_refreshes_keep_one_stored_aggregate(spark):
+    first = star_jobs.avg_response_time_view(spark, data_dir("sf0.001"))
+    rows = first.count()
+    assert star_jobs.avg_response_time_view(spark, data_dir("odd")).count() != rows
+    assert first.count() == rows
+    mart = Warehouse(spark, f"{shared_root(spark)}/response_mart/mart")
+    assert [t.name for t in spark.catalog.listTables(mart.database) if not t.isTemporary] == ["avg_response_time"]
+    assert mart.table("avg_response_time").count() == star_jobs.avg_response_time_view(spark, data_dir("odd")).count()
+
+
+def test_merging_the_same_changes_again_changes_nothing(spark):
+    warehouse = Warehouse(spark, new_run_dir(spark, "test"))
+    base, changes = (read_source(spark, data_dir("sf0.001"), name) for name in ("dispatch_incidents", "dispatch_changes"))
+    warehouse.store_version(initial_state(latest_versions(base)), quality_jobs.INCIDENT_STATE)
+    once = quality_jobs.merge_feed(warehouse, changes)
+    twice = quality_jobs.merge_feed(warehouse, changes)
+    assert once.count() == twice.count() and once.exceptAll(twice).isEmpty()
