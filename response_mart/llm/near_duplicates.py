@@ -7,8 +7,10 @@ alignment of their runs decides: the runs that align, over all runs of both, mus
 reach the similarity asked for.
 
 Equal texts meet as one. Within a sketch's group every text is compared with one
-leader, not with every other; texts that the leader does not match elect the next
-one. So work grows with the texts and their different kinds, not with pairs.
+leader, not with every other. Where unlike texts fill a group, as pages of one site
+do that share a long template, its texts meet again on their rarest runs: two similar
+texts always share one of those, and a template's runs are not among them. So work
+grows with the texts and their different kinds, not with pairs.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ RUN = 5
 #: Sketches per text and runs per sketch. Texts that share 80 % of their runs agree on some sketch
 #: with a chance of over 99 %.
 SKETCHES, PICKED = 20, 6
+#: Places to count runs in; a power of two.
+COUNTERS = 1 << 20
 _seeds = np.random.default_rng(5)
 _FACTORS = _seeds.integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = _seeds.integers(1, 1 << 63, PICKED, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -38,14 +42,29 @@ def word_runs(words: np.ndarray) -> np.ndarray:
     return hash_runs(words, RUN) if len(words) >= RUN else hash_spans(words, np.zeros(min(1, len(words)), int), np.array([len(words)][:len(words)]))
 
 
-def sketch(runs: np.ndarray) -> np.ndarray:
-    """The text's sketches, each a hash of its picked runs in text order."""
+def tell_apart(runs: np.ndarray) -> np.ndarray:
+    """Hashes of a text's runs in which repeated runs differ by their occurrence."""
     order = np.argsort(runs, kind="stable")
     ordered = runs[order]
     begins = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
     occurrence = np.empty(len(runs), np.uint64)
     occurrence[order] = np.arange(len(runs)) - np.repeat(begins, np.diff(begins, append=len(runs)))
-    labelled = mix(runs + mix(occurrence))
+    return mix(runs + mix(occurrence))
+
+
+def rarest_runs(labelled: np.ndarray, seen: np.ndarray, least: float) -> np.ndarray:
+    """The first runs of a text, rarest first, of which every similar text has one among its own first.
+
+    ``seen`` counts texts by the low bits of a run's hash. Any counts give an order that
+    all texts share, which is all that this needs; good ones keep common runs out.
+    """
+    order = np.lexsort((labelled, seen[labelled & np.uint64(len(seen) - 1)]))
+    return labelled[order[:len(labelled) - int(np.ceil(least * len(labelled) - 1e-9)) + 1]]
+
+
+def sketch(runs: np.ndarray) -> np.ndarray:
+    """The text's sketches, each a hash of its picked runs in text order."""
+    labelled = tell_apart(runs)
     picked, block = min(PICKED, len(runs)), max(1, (1 << 20) // len(runs))
     found = []
     for at in range(0, SKETCHES, block):
@@ -115,16 +134,74 @@ def _compare(pairs: DataFrame, runs: DataFrame, least: float) -> DataFrame:
             .mapInArrow(run, "node bigint, leader bigint, similar boolean"))
 
 
+def _count_texts(runs: DataFrame) -> np.ndarray:
+    """How many texts have a run, by the low bits of its hash, from an eighth of the texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                np.add.at(seen, tell_apart(np.frombuffer(text.as_py(), "<u4").astype("u8")) & np.uint64(COUNTERS - 1), 1)
+        slots = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(seen[slots])], ["slot", "seen"])
+
+    counted = (runs.where("pmod(node, 8) = 0").select("runs").mapInArrow(run, "slot bigint, seen bigint")
+               .groupBy("slot").agg(F.sum("seen").alias("seen")).where("seen > 1").toArrow())
+    seen = np.ones(COUNTERS, np.int32)
+    seen[counted["slot"].to_numpy()] = counted["seen"].to_numpy()
+    return seen
+
+
+def _links_on_rare_runs(runs: DataFrame, least: float) -> list[DataFrame]:
+    """Links between similar texts, found on their rarest runs.
+
+    Of two similar texts, one has their rarest common run so early among its own that
+    the runs from there on make up ``2 * least / (1 + least)`` of it. Only such texts
+    lead a group. Each round doubles the leaders, until all texts that could lead have
+    led or match a leader.
+    """
+    seen = _count_texts(runs)
+
+    def start():
+        def row(node, text):
+            labelled = tell_apart(np.frombuffer(text, "<u4").astype("u8"))
+            return node, len(labelled), rarest_runs(labelled, seen, least).view("i8")
+        return row
+
+    share = least / (1 + least)
+    keys = map_rows(runs, "node bigint, size bigint, keys array<bigint>", start).select("node", "size", F.posexplode("keys").alias("place", "key"))
+    keys = stored(keys.select("key", "node", "size", (F.col("size") - F.col("place")).alias("room")), "rare_runs")
+    able = F.col("room") >= 2 * share * F.col("size") - 1e-6
+    useful = keys.groupBy("key").agg(F.count("*").alias("texts"), F.max(able).alias("led")).where("texts > 1 and led").select("key")
+    live = stored(keys.join(useful, "key").withColumn("waits", able), "sketches")
+    links, leaders = [], 1
+    while True:
+        slot = F.pmod("node", F.lit(leaders))
+        first = live.where("waits").groupBy("key", slot.alias("slot")).agg(F.min(F.struct("node", "size", "room")).alias("first")).select(
+            "key", F.col("first.node").alias("leader"), F.col("first.size").alias("its_size"), F.col("first.room").alias("its_room"))
+        met = stored(live.join(first, "key"), "met")
+        if met.isEmpty():
+            return links
+        fits = F.least("room", "its_room") >= share * (F.col("size") + F.col("its_size")) - 1e-6
+        compared = stored(_compare(met.where(fits & (F.col("node") != F.col("leader"))).select("node", "leader").distinct(), runs, least), "compared")
+        links.append(compared.where("similar").select("node", "leader"))
+        done = F.coalesce("similar", F.lit(False)) | (F.col("node") == F.col("leader"))
+        left = met.join(compared, ["node", "leader"], "left").groupBy("key", "node", "size", "room").agg(
+            (F.first("waits") & ~F.max(done)).alias("waits"))
+        live = stored(left.join(left.where("waits").select("key").distinct(), "key"), "sketches")
+        leaders *= 2
+
+
 def similar_links(nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Links between similar texts that connect each group of them.
 
     ``nodes`` has node, sketches, doc_id and text_hash of one document with that
-    text. From the second round on, texts that still lack a match must also agree
-    on one more sketch each round, so the rounds are at most the sketches.
+    text. All texts of a sketch's group that its leader leaves in part unmatched meet
+    again on their rarest runs.
     """
-    groups = nodes.select("node", F.posexplode("sketches").alias("sketch", "key"))
-    shared = groups.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1").select("key")
-    live = stored(groups.join(shared, "key").withColumn("settled", F.lit(False)), "sketches")
+    groups = nodes.select("node", F.explode("sketches").alias("key"))
+    shared = groups.groupBy("key").agg(F.count("*").alias("texts"), F.min("node").alias("leader")).where("texts > 1")
+    live = stored(groups.join(shared, "key"), "sketches")
 
     def run_row():
         return lambda node, text: (node, word_runs(hash_words(text)).astype("<u4").tobytes())
@@ -135,28 +212,14 @@ def similar_links(nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame
         texts.join(wanted, F.expr("doc_id <=> found_id and text_hash = found_hash")).select("node", "text"),
         "node bigint, runs binary", run_row).dropDuplicates(["node"]), "runs")
 
-    links, extra = [], 0
-    while True:
-        leaders = live.groupBy("key").agg(
-            F.min(F.when(~F.col("settled"), F.col("node"))).alias("leader"), F.count("*").alias("texts")
-        ).where("texts > 1 and leader is not null").select("key", "leader")
-        met = stored(live.join(leaders, "key").where("node != leader"), "met")
-        if met.isEmpty():
-            break
-        compared = stored(_compare(met.select("node", "leader").distinct(), runs, least), "compared")
-        links.append(compared.where("similar").select("node", "leader"))
-        left = met.join(compared, ["node", "leader"]).select(
-            "node", "sketch", "key", (F.col("settled") | F.col("similar")).alias("settled"))
-        extra += 1
-        if extra == SKETCHES:
-            break
-        finer = F.xxhash64("key", F.get("sketches", (F.col("sketch") + extra) % SKETCHES))
-        live = stored(left.join(left.where("not settled").select("key").distinct(), "key")
-                      .join(nodes.select("node", "sketches"), "node")
-                      .select("node", "sketch", finer.alias("key"), "settled"), "sketches")
-    found = links[0] if links else met.select("node", "leader")
-    for more in links[1:]:
-        found = found.union(more)
+    met = live.where("node != leader")
+    compared = stored(_compare(met.select("node", "leader").distinct(), runs, least), "compared")
+    found = compared.where("similar").select("node", "leader")
+    mixed = met.where("texts > 2").join(compared.where("not similar"), ["node", "leader"]).select("key").distinct()
+    crowded = stored(runs.join(live.join(mixed, "key").select("node").distinct(), "node"), "crowded")
+    if not crowded.isEmpty():
+        for more in _links_on_rare_runs(crowded, least):
+            found = found.union(more)
     return found
 
 

@@ -136,6 +136,16 @@ def test_near_duplicates_meet_in_classes(documents):
     assert Counter(row.doc_id for row in kept.collect()) == Counter(i for i, _ in TEXTS if i not in (3, 5)) - Counter([12])
 
 
+def test_near_copies_on_pages_with_a_long_template_meet(spark):
+    # Made-up pages of one site: 85 % of the words are the same on all, and each page has one near copy.
+    template, texts = words(50, 340), []
+    for i in range(300):
+        own = words(1000 + i, 60)
+        texts += [(2 * i, " ".join(template + own)), (2 * i + 1, " ".join(template + own[:18] + words(5000 + i, 42)))]
+    found = near_duplicates.group_near_duplicates(make_documents(spark, texts)).collect()
+    assert sum(row.class_id == row.doc_id // 2 * 2 for row in found) >= 0.995 * len(found)
+
+
 def test_alignment_equals_longest_common_subsequence():
     chosen = np.random.default_rng(3)
     for _ in range(60):
