@@ -30,6 +30,8 @@ RUN = 5
 #: Sketches per text and runs per sketch. Texts that share 80 % of their runs agree on some sketch
 #: with a chance of over 99 %.
 SKETCHES, PICKED = 20, 6
+#: Texts with fewer runs than this also meet on single runs: where few runs differ, all sketches can.
+SHORT = 40
 #: Places to count runs in; a power of two.
 COUNTERS = 1 << 20
 _seeds = np.random.default_rng(5)
@@ -74,6 +76,13 @@ def sketch(runs: np.ndarray) -> np.ndarray:
     return mix(np.concatenate(found) + _FACTORS)
 
 
+def meeting_keys(runs: np.ndarray, least: float) -> np.ndarray:
+    """The text's sketches and, if it is short, some single runs that any similar short text shares."""
+    if len(runs) >= SHORT:
+        return sketch(runs)
+    return np.concatenate([sketch(runs), rarest_runs(tell_apart(runs), np.ones(1), least)])
+
+
 def aligned_runs(a: np.ndarray, b: np.ndarray, band: int, rows: int = 256) -> int:
     """Longest common subsequence of two sequences within ``band`` places of the diagonal.
 
@@ -240,7 +249,7 @@ def group_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
             if not len(words):
                 return doc_id, text_hash, None, None
             node = hash_spans(words, np.array([0]), np.array([len(words)])).view("i8")[0]
-            return doc_id, text_hash, node, sketch(word_runs(words)).view("i8")
+            return doc_id, text_hash, node, meeting_keys(word_runs(words), least).view("i8")
         return row
 
     sketched = stored(map_rows(texts, "doc_id bigint, text_hash bigint, node bigint, sketches array<bigint>", start), "sketched")

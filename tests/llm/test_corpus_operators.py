@@ -146,6 +146,15 @@ def test_near_copies_on_pages_with_a_long_template_meet(spark):
     assert sum(row.class_id == row.doc_id // 2 * 2 for row in found) >= 0.995 * len(found)
 
 
+def test_short_texts_that_differ_by_a_word_at_an_end_meet(spark):
+    texts = []
+    for i in range(20):
+        text = words(700 + i, 10)
+        texts += [(2 * i, " ".join(text[:8 + i % 2])), (2 * i + 1, " ".join(text[:9 + i % 2]))]
+    found = near_duplicates.group_near_duplicates(make_documents(spark, texts)).collect()
+    assert {(row.doc_id, row.class_id) for row in found} == {(i, i // 2 * 2) for i in range(40)}
+
+
 def test_alignment_equals_longest_common_subsequence():
     chosen = np.random.default_rng(3)
     for _ in range(60):
