@@ -1,10 +1,11 @@
 """Main text of web pages, with each site's template removed.
 
-Pages are cut into text blocks under a tree of elements. Every element outside the
-article gets a hash of its whole subtree. Subtrees that recur across many different
-pages of a host are its template, and their blocks go. Elements that say what they
-are (menus, footers, adverts, comments and so on) go wherever they stand. If a page
-marks its article, only that remains.
+Pages are cut into text blocks under a tree of elements. Every element gets a hash of
+its whole subtree. Subtrees that recur across many different pages of a host are its
+template, and their blocks go. Elements that say what they are (menus, footers,
+adverts, comments and so on) go wherever they stand. If a page marks its article, only
+that remains, less the subtrees in it that recur beside different text: a notice goes,
+the paragraphs of an article that the host repeats stay.
 """
 
 from __future__ import annotations
@@ -59,12 +60,33 @@ def _labels(attributes: str) -> set[str]:
     return {word for value in NAMED.findall(attributes) for word in re.split(r"[^a-z]+", value.lower())} if "=" in attributes else set()
 
 
-def read_blocks(page: str) -> tuple[list[str], list[int], list[int], list[int], bool]:
+def _longest_others(texts: list[str], owners: list[int], parents: list[int]) -> list[int | None]:
+    """For each element with blocks, the hash of the longest block outside it, 0 if there is none; None for elements without blocks."""
+    found: list[int | None] = [None] * len(parents)
+    around = []
+    for owner in owners:
+        above = {owner}
+        while parents[owner] >= 0:
+            owner = parents[owner]
+            above.add(owner)
+        around.append(above)
+    waiting = set().union(*around)
+    for element in waiting:
+        found[element] = 0
+    for i in sorted(range(len(texts)), key=lambda i: (-len(texts[i]), texts[i])):
+        for element in waiting - around[i]:
+            found[element] = zlib.crc32(texts[i].encode()) + 1
+        waiting &= around[i]
+    return found
+
+
+def read_blocks(page: str) -> tuple[list[str], list[int], list[int], list[int], list[int | None], bool]:
     """Blocks of a page and the elements around them.
 
     Returns the blocks' texts and their innermost elements, each element's parent
-    and subtree hash (0 inside an article, which no template reaches), and whether
-    the page marks an article. Elements that are boilerplate by name have no
+    and subtree hash (0 for those inside an article that have no blocks), for elements
+    inside an article the hash of the longest block beside them, and whether the page
+    marks an article. Elements that are boilerplate by name have no
     blocks. Broken markup is read as far as it goes: an end tag without a start is
     skipped, an element without an end lasts as long as the one around it.
     """
@@ -145,11 +167,14 @@ def read_blocks(page: str) -> tuple[list[str], list[int], list[int], list[int],
     add(UNFINISHED_TAG.sub("", page[at:]))
     close(1)
     end_block()
-    hashes = [0 if element.article else int.from_bytes(element.digest.digest(), "big", signed=True) for element in elements]
+    parents, beside = [element.parent for element in elements], [None] * len(elements)
     if marked:
         chosen = [i for i, within in enumerate(inside) if within]
         texts, owners = [texts[i] for i in chosen], [owners[i] for i in chosen]
-    return texts, owners, [element.parent for element in elements], hashes, marked
+        beside = [other if element.article else None for element, other in zip(elements, _longest_others(texts, owners, parents))]
+    hashes = [0 if element.article and other is None else int.from_bytes(element.digest.digest(), "big", signed=True)
+              for element, other in zip(elements, beside)]
+    return texts, owners, parents, hashes, beside, marked
 
 
 def _main_text(texts: list[str], owners: list[int], parents: list[int], hashes: list[int], template: list[int] | None) -> str:
@@ -162,42 +187,51 @@ def _main_text(texts: list[str], owners: list[int], parents: list[int], hashes:
     return "\n".join(texts)
 
 
-def extract_text(pages: DataFrame, fewest_pages: int = 5, least_share: float = 0.1) -> DataFrame:
+def extract_text(pages: DataFrame, fewest_pages: int = 5, least_share: float = 0.1, least_in_articles: float = 0.5) -> DataFrame:
     """Main text of every page: page_id, url and text.
 
     A subtree is template if it occurs on at least ``fewest_pages`` different pages of
-    its host and on at least ``least_share`` of them; equal pages count as one. A page
-    whose url names no host has no template. NULL or empty html gives an empty text;
+    its host and on at least ``least_share`` of them; equal pages count as one. From
+    a marked article it goes only if it occurs on at least ``least_in_articles`` of the
+    host's pages, as authors repeat phrases too; there, pages count as one if the longest
+    block beside it is equal, and at least half of the pages must differ in that. A page whose url names no host has no template. NULL or empty html gives an empty text;
     repeated rows are read each.
     """
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
 
     def start():
         def row(page_id, url, host, page):
-            texts, owners, parents, hashes, marked = read_blocks(page or "")
-            return page_id, url, host or None, zlib.crc32((page or "").encode()), texts, owners, parents, hashes, marked
+            return page_id, url, host or None, zlib.crc32((page or "").encode()), *read_blocks(page or "")
         return row
 
     read = stored(map_rows(
         pages.select("page_id", "url", host.alias("host"), "html"),
         "page_id bigint, url string, host string, page_hash bigint, texts array<string>, owners array<int>, "
-        "parents array<int>, hashes array<bigint>, marked boolean", start)
+        "parents array<int>, hashes array<bigint>, beside array<bigint>, marked boolean", start)
         .withColumn("row", F.monotonically_increasing_id()), "page_blocks")
 
-    trees = read.where("host is not null").select("row", "host", "page_hash", "marked", F.explode(F.array_distinct("hashes")).alias("hash")).where("hash != 0")
+    trees = (read.where("host is not null")
+             .select("row", "host", "page_hash", "marked", F.explode(F.array_distinct(F.arrays_zip("hashes", "beside"))).alias("tree"))
+             .select("row", "host", "page_hash", "marked", F.col("tree.hashes").alias("hash"), F.col("tree.beside").alias("beside")).where("hash != 0"))
     sizes = read.groupBy("host").agg(F.count_distinct("page_hash").alias("pages"))
-    template = (trees.select("host", "hash", "page_hash").distinct().groupBy("host", "hash").agg(F.count("*").alias("seen"))
-                .where(F.col("seen") >= fewest_pages).join(sizes, "host")
-                .where(F.col("seen") >= least_share * F.col("pages")).select("host", "hash"))
-    found = trees.where("not marked").join(template, ["host", "hash"]).groupBy("row").agg(F.collect_list("hash").alias("template"))
+    different = F.when(F.col("beside").isNull(), F.col("seen")).otherwise(1)
+    template = (trees.select("host", "hash", "beside", "page_hash").distinct().groupBy("host", "hash", "beside").agg(F.count("*").alias("seen"))
+                .groupBy("host", "hash").agg(F.sum("seen").alias("seen"), F.sum(different).alias("different"))
+                .where(F.col("different") >= fewest_pages).join(sizes, "host")
+                .where(F.col("different") >= least_share * F.col("pages"))
+                .select("host", "hash", ((F.col("different") >= least_in_articles * F.col("pages")) & (2 * F.col("different") >= F.col("seen"))).alias("wide")))
+    template = stored(template, "template")
+
+    def found(chosen: str, known: str = "true") -> DataFrame:
+        return trees.where(chosen).join(template.where(known), ["host", "hash"]).groupBy("row").agg(F.collect_list("hash").alias("template"))
 
     def finish():
         return lambda page_id, url, *blocks: (page_id, url, _main_text(*blocks))
 
-    # A page that marks its article has lost everything around it already, so it skips the join.
+    # Few marked articles hold template. Their findings are written first, so that Spark knows their size and can leave the pages in place.
     columns = ["page_id", "url", "texts", "owners", "parents", "hashes", "template"]
-    others = read.where("not marked").join(found, "row", "left").select(columns)
-    articles = read.where("marked").withColumn("template", F.lit(None).cast("array<bigint>")).select(columns)
+    others = read.where("not marked").join(found("not marked"), "row", "left").select(columns)
+    articles = read.where("marked").join(stored(found("marked and beside is not null", "wide"), "in_articles"), "row", "left").select(columns)
     return map_rows(articles.union(others), "page_id bigint, url string, text string", finish)
 
 

@@ -249,6 +249,14 @@ def test_main_text_and_site_template(spark):
     assert found == {**{i: f"Story {i}\nends {i} & stays" for i in range(8)}, 20: "T\na b c", 21: "", 22: "1 < 2 and"}
 
 
+def test_notices_inside_marked_articles_go_and_copied_articles_stay(spark):
+    notice = "<div class='x'><p>Prices include tax</p></div>"
+    rows = [(i, f"http://a.example/{i}", f"<main><h1>Title {i}</h1>{notice}<p>A long story about {i}</p></main>", "", "") for i in range(8)]
+    rows += [(10 + i, f"http://a.example/{i}", f"<i>{i}</i><article><p>The same text</p><p>on every page</p></article>", "", "") for i in range(8)]
+    found = {row.page_id: row.text for row in page_text.extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found == {**{i: f"Title {i}\nA long story about {i}" for i in range(8)}, **{10 + i: "The same text\non every page" for i in range(8)}}
+
+
 def test_empty_tables(spark, documents):
     none, pages = documents.limit(0), spark.createDataFrame([], PAGES)
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
