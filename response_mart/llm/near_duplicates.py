@@ -7,15 +7,18 @@ alignment of their runs decides: the runs that align, over all runs of both, mus
 reach the similarity asked for.
 
 Equal texts meet as one. Within a sketch's group every text is compared with one
-leader, not with every other. Where unlike texts fill a group, as pages of one site
-do that share a long template, its texts meet again on their rarest runs: two similar
-texts always share one of those, and a template's runs are not among them. So work
-grows with the texts and their different kinds, not with pairs.
+leader, not with every other: with the text that most others have sketches in common
+with, as copies with changes of their own resemble the original more than each other.
+Where a leader leaves texts unmatched, as on pages of one site that share a long
+template, the group's texts get fresh sketches. In those a run counts for less the more
+texts have it, so copies meet on what only they share, again with one leader a group.
+A text is compared at most once per sketch, however large its groups are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +31,10 @@ from response_mart.operators.graph import component_labels
 
 RUN = 5
 #: Sketches per text and runs per sketch. Texts that share 80 % of their runs agree on some sketch
-#: with a chance of over 99 %.
-SKETCHES, PICKED = 20, 6
-#: Texts with fewer runs than this also meet on single runs: where few runs differ, all sketches can.
-SHORT = 40
-#: Places to count runs in; a power of two.
-COUNTERS = 1 << 20
+#: with a chance of over 99.9 %, those of four and five runs too.
+SKETCHES, PICKED = 16, 3
+#: Fresh sketches, of one run each, for texts in groups that have unlike texts.
+FRESH = 10
 _seeds = np.random.default_rng(5)
 _FACTORS = _seeds.integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = _seeds.integers(1, 1 << 63, PICKED, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -54,16 +55,6 @@ def tell_apart(runs: np.ndarray) -> np.ndarray:
     return mix(runs + mix(occurrence))
 
 
-def rarest_runs(labelled: np.ndarray, seen: np.ndarray, least: float) -> np.ndarray:
-    """The first runs of a text, rarest first, of which every similar text has one among its own first.
-
-    ``seen`` counts texts by the low bits of a run's hash. Any counts give an order that
-    all texts share, which is all that this needs; good ones keep common runs out.
-    """
-    order = np.lexsort((labelled, seen[labelled & np.uint64(len(seen) - 1)]))
-    return labelled[order[:len(labelled) - int(np.ceil(least * len(labelled) - 1e-9)) + 1]]
-
-
 def sketch(runs: np.ndarray) -> np.ndarray:
     """The text's sketches, each a hash of its picked runs in text order."""
     labelled = tell_apart(runs)
@@ -76,13 +67,6 @@ def sketch(runs: np.ndarray) -> np.ndarray:
     return mix(np.concatenate(found) + _FACTORS)
 
 
-def meeting_keys(runs: np.ndarray, least: float) -> np.ndarray:
-    """The text's sketches and, if it is short, some single runs that any similar short text shares."""
-    if len(runs) >= SHORT:
-        return sketch(runs)
-    return np.concatenate([sketch(runs), rarest_runs(tell_apart(runs), np.ones(1), least)])
-
-
 def aligned_runs(a: np.ndarray, b: np.ndarray, band: int, rows: int = 256) -> int:
     """Longest common subsequence of two sequences within ``band`` places of the diagonal.
 
@@ -133,7 +117,7 @@ def _compare(pairs: DataFrame, runs: DataFrame, least: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             node, leader, *texts = batch.columns
-            similar = [are_similar(np.frombuffer(a.as_py(), "<u4"), np.frombuffer(b.as_py(), "<u4"), least)
+            similar = [are_similar(np.frombuffer(a.as_py(), "<u8"), np.frombuffer(b.as_py(), "<u8"), least)
                        for a, b in zip(*texts)]
             yield pa.RecordBatch.from_arrays([node, leader, pa.array(similar, "bool")], ["node", "leader", "similar"])
 
@@ -143,93 +127,73 @@ def _compare(pairs: DataFrame, runs: DataFrame, least: float) -> DataFrame:
             .mapInArrow(run, "node bigint, leader bigint, similar boolean"))
 
 
-def _count_texts(runs: DataFrame) -> np.ndarray:
-    """How many texts have a run, by the low bits of its hash, from an eighth of the texts."""
+def _choose_leaders(groups: DataFrame) -> DataFrame:
+    """(node, key) of keys that several texts have, with the key's texts and its leader.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                np.add.at(seen, tell_apart(np.frombuffer(text.as_py(), "<u4").astype("u8")) & np.uint64(COUNTERS - 1), 1)
-        slots = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(seen[slots])], ["slot", "seen"])
-
-    counted = (runs.where("pmod(node, 8) = 0").select("runs").mapInArrow(run, "slot bigint, seen bigint")
-               .groupBy("slot").agg(F.sum("seen").alias("seen")).where("seen > 1").toArrow())
-    seen = np.ones(COUNTERS, np.int32)
-    seen[counted["slot"].to_numpy()] = counted["seen"].to_numpy()
-    return seen
+    The leader is the text whose groups hold the most texts in all.
+    """
+    shared = groups.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
+    live = stored(groups.join(shared, "key"), "shared_sketches")
+    weights = live.groupBy("node").agg(F.sum("texts").alias("weight"))
+    leaders = live.select("key", "node").join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("leader"))
+    return stored(live.join(leaders, "key").select(
+        "key", "node", "texts", F.col("leader.weight").alias("weight"), F.col("leader.node").alias("leader")), "led_sketches")
 
 
-def _links_on_rare_runs(runs: DataFrame, least: float) -> list[DataFrame]:
-    """Links between similar texts, found on their rarest runs.
+def _fresh_sketches(runs: DataFrame) -> DataFrame:
+    """(node, key) from single runs, each drawn with a chance that falls with the number of texts that have it.
 
-    Of two similar texts, one has their rarest common run so early among its own that
-    the runs from there on make up ``2 * least / (1 + least)`` of it. Only such texts
-    lead a group. Each round doubles the leaders, until all texts that could lead have
-    led or match a leader.
+    Runs that only one text has cannot meet and do not count.
     """
-    seen = _count_texts(runs)
 
-    def start():
-        def row(node, text):
-            labelled = tell_apart(np.frombuffer(text, "<u4").astype("u8"))
-            return node, len(labelled), rarest_runs(labelled, seen, least).view("i8")
-        return row
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(tell_apart(np.frombuffer(text.as_py(), "<u8"))) for text in batch["runs"]]
+            owners = np.repeat(np.arange(len(found)), [len(own) for own in found])
+            yield pa.RecordBatch.from_arrays([batch["node"].take(pa.array(owners)), pa.array(np.concatenate(found).view("i8"))], ["node", "run"])
+
+    each = runs.select("node", "runs").mapInArrow(spread, "node bigint, run bigint")
+    texts = each.groupBy("run").agg(F.count("*").alias("texts")).where("texts > 1")
+
+    def draw(i: int):
+        even = (F.shiftrightunsigned(F.xxhash64("run", F.lit(i)), 11) + 0.5) / (1 << 53)
+        return F.min_by("run", -F.log(even) * F.col("texts")).alias(f"run{i}")
 
-    share = least / (1 + least)
-    keys = map_rows(runs, "node bigint, size bigint, keys array<bigint>", start).select("node", "size", F.posexplode("keys").alias("place", "key"))
-    keys = stored(keys.select("key", "node", "size", (F.col("size") - F.col("place")).alias("room")), "rare_runs")
-    able = F.col("room") >= 2 * share * F.col("size") - 1e-6
-    useful = keys.groupBy("key").agg(F.count("*").alias("texts"), F.max(able).alias("led")).where("texts > 1 and led").select("key")
-    live = stored(keys.join(useful, "key").withColumn("waits", able), "sketches")
-    links, leaders = [], 1
-    while True:
-        slot = F.pmod("node", F.lit(leaders))
-        first = live.where("waits").groupBy("key", slot.alias("slot")).agg(F.min(F.struct("node", "size", "room")).alias("first")).select(
-            "key", F.col("first.node").alias("leader"), F.col("first.size").alias("its_size"), F.col("first.room").alias("its_room"))
-        met = stored(live.join(first, "key"), "met")
-        if met.isEmpty():
-            return links
-        fits = F.least("room", "its_room") >= share * (F.col("size") + F.col("its_size")) - 1e-6
-        compared = stored(_compare(met.where(fits & (F.col("node") != F.col("leader"))).select("node", "leader").distinct(), runs, least), "compared")
-        links.append(compared.where("similar").select("node", "leader"))
-        done = F.coalesce("similar", F.lit(False)) | (F.col("node") == F.col("leader"))
-        left = met.join(compared, ["node", "leader"], "left").groupBy("key", "node", "size", "room").agg(
-            (F.first("waits") & ~F.max(done)).alias("waits"))
-        live = stored(left.join(left.where("waits").select("key").distinct(), "key"), "sketches")
-        leaders *= 2
+    drawn = each.join(texts, "run").groupBy("node").agg(*map(draw, range(FRESH)))
+    return drawn.select("node", F.posexplode(F.array(*[f"run{i}" for i in range(FRESH)])).alias("i", "run")).select(
+        "node", F.xxhash64("i", "run").alias("key"))
 
 
 def similar_links(nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Links between similar texts that connect each group of them.
 
-    ``nodes`` has node, sketches, doc_id and text_hash of one document with that
-    text. All texts of a sketch's group that its leader leaves in part unmatched meet
-    again on their rarest runs.
+    ``nodes`` has node, sketches, doc_id and text_hash of one document with that text.
     """
-    groups = nodes.select("node", F.explode("sketches").alias("key"))
-    shared = groups.groupBy("key").agg(F.count("*").alias("texts"), F.min("node").alias("leader")).where("texts > 1")
-    live = stored(groups.join(shared, "key"), "sketches")
+    met = _choose_leaders(nodes.select("node", F.explode("sketches").alias("key")))
 
     def run_row():
-        return lambda node, text: (node, word_runs(hash_words(text)).astype("<u4").tobytes())
+        return lambda node, text: (node, word_runs(hash_words(text)).tobytes())
 
-    wanted = live.select("node").distinct().join(nodes, "node").select(
+    wanted = met.select("node").distinct().join(nodes, "node").select(
         "node", F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"))
     runs = stored(map_rows(
         texts.join(wanted, F.expr("doc_id <=> found_id and text_hash = found_hash")).select("node", "text"),
         "node bigint, runs binary", run_row).dropDuplicates(["node"]), "runs")
 
-    met = live.where("node != leader")
-    compared = stored(_compare(met.select("node", "leader").distinct(), runs, least), "compared")
-    found = compared.where("similar").select("node", "leader")
-    mixed = met.where("texts > 2").join(compared.where("not similar"), ["node", "leader"]).select("key").distinct()
-    crowded = stored(runs.join(live.join(mixed, "key").select("node").distinct(), "node"), "crowded")
-    if not crowded.isEmpty():
-        for more in _links_on_rare_runs(crowded, least):
-            found = found.union(more)
-    return found
+    others = met.where("node != leader")
+    compared = stored(_compare(others.select("node", "leader").distinct(), runs, least), "compared")
+    links = compared.where("similar").select("node", "leader")
+    mixed = others.where("texts > 2").join(compared.where("not similar"), ["node", "leader"]).select("key").distinct()
+    crowded = stored(runs.join(met.join(mixed, "key").select("node").distinct(), "node"), "crowded")
+    if crowded.isEmpty():
+        return links
+    # Texts that match the same leader are in one class already.
+    kin = stored(others.join(links, ["node", "leader"]).groupBy("node").agg(F.max_by("leader", F.struct("weight", "leader")).alias("kin")), "kin")
+    pairs = (_choose_leaders(_fresh_sketches(crowded)).where("node != leader").select("node", "leader").distinct()
+             .join(compared, ["node", "leader"], "left_anti").join(kin, "node", "left")
+             .join(kin.select(F.col("node").alias("leader"), F.col("kin").alias("its_kin")), "leader", "left")
+             .where(F.coalesce("kin", "node") != F.coalesce("its_kin", "leader")))
+    return links.union(_compare(pairs.select("node", "leader"), runs, least).where("similar").select("node", "leader"))
 
 
 def group_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -248,8 +212,8 @@ def group_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
             words = hash_words(text)
             if not len(words):
                 return doc_id, text_hash, None, None
-            node = hash_spans(words, np.array([0]), np.array([len(words)])).view("i8")[0]
-            return doc_id, text_hash, node, meeting_keys(word_runs(words), least).view("i8")
+            node = int.from_bytes(blake2b(words.tobytes(), digest_size=8).digest(), "little", signed=True)
+            return doc_id, text_hash, node, sketch(word_runs(words)).view("i8")
         return row
 
     sketched = stored(map_rows(texts, "doc_id bigint, text_hash bigint, node bigint, sketches array<bigint>", start), "sketched")

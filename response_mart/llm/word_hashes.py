@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
-_random = np.random.default_rng(20240229)
-_VALUE = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_IS_BLANK = np.isin(np.arange(256), np.frombuffer(b" \t\n\x0b\f\r", np.uint8))
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -40,7 +38,11 @@ def mix(hashes: np.ndarray) -> np.ndarray:
 
 
 def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of ``values[start:end]``, equal for equal contents anywhere."""
+    """Hashes of ``values[start:end]``, equal for equal contents anywhere.
+
+    For spans of up to some hundred values. Sums modulo a power of two cannot tell certain
+    regular patterns of a thousand values and more apart; whole texts need a digest.
+    """
     up, down = _known.upto(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[:len(values)], out=sums[1:])
@@ -49,11 +51,7 @@ def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 def hash_words(text: str | None) -> np.ndarray:
     """One hash per word of a text; ASCII white space separates words."""
-    data = np.frombuffer((text or "").encode(), np.uint8)
-    blank = np.ones(len(data) + 2, bool)
-    blank[1:-1] = _IS_BLANK[data]
-    edges = np.flatnonzero(blank[1:] != blank[:-1])
-    return hash_spans(_VALUE[data], edges[::2], edges[1::2])
+    return np.fromiter(map(xxh3_64_intdigest, (text or "").encode().split()), np.uint64)
 
 
 def hash_runs(words: np.ndarray, length: int) -> np.ndarray:

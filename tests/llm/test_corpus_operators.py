@@ -155,6 +155,52 @@ def test_short_texts_that_differ_by_a_word_at_an_end_meet(spark):
     assert {(row.doc_id, row.class_id) for row in found} == {(i, i // 2 * 2) for i in range(40)}
 
 
+def grow_copies(seed: int, n: int) -> list[tuple[int, str]]:
+    """Made-up copies of one text with one to thirty words replaced, so that many pairs are unlike each other."""
+    chosen, original, texts = random.Random(seed), words(seed, 150), []
+    for i in range(n):
+        copy = list(original)
+        for at in chosen.sample(range(150), chosen.randint(1, 30)):
+            copy[at] = f"new{chosen.randrange(10**9)}"
+        texts.append((i, " ".join(copy)))
+    return texts
+
+
+def test_classes_of_many_uneven_copies_equal_brute_force(spark):
+    texts = grow_copies(91, 300)
+    runs = [near_duplicates.word_runs(near_duplicates.hash_words(text)) for _, text in texts]
+    class_of = list(range(300))
+    for i in range(300):
+        for j in range(i):
+            if class_of[i] != class_of[j] and near_duplicates.are_similar(runs[i], runs[j], 0.8):
+                low, high = sorted((class_of[i], class_of[j]))
+                class_of = [low if name == high else name for name in class_of]
+    found = {row.doc_id: row.class_id for row in near_duplicates.group_near_duplicates(make_documents(spark, texts)).collect()}
+    assert len(set(class_of)) < 290 and all(class_of[found[i]] == class_of[i] for i in range(300))
+    assert sum(found[i] == class_of[i] for i in range(300)) >= 0.97 * 300
+
+
+def test_comparisons_grow_with_the_texts(spark, monkeypatch):
+    compare, counts = near_duplicates._compare, []
+
+    def counting(pairs, runs, least):
+        counts[-1] += pairs.count()
+        return compare(pairs, runs, least)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
+    for n in (200, 400):
+        counts.append(0)
+        near_duplicates.group_near_duplicates(make_documents(spark, grow_copies(92, n))).count()
+    assert counts[0] <= 200 * near_duplicates.SKETCHES and counts[1] <= 2.6 * counts[0]
+
+
+def test_regular_patterns_of_two_words_differ():
+    # Sums modulo a power of two cannot tell these made-up patterns apart.
+    pattern = [i.bit_count() % 2 for i in range(1024)]
+    one, other = ("".join("ab"[bit ^ flip] for bit in pattern) for flip in (0, 1))
+    assert len(set(near_duplicates.hash_words(f"{one} {other}").tolist())) == 2
+
+
 def test_alignment_equals_longest_common_subsequence():
     chosen = np.random.default_rng(3)
     for _ in range(60):
