@@ -3,7 +3,8 @@
 Pages are cut into text blocks under a tree of elements. Every element gets a hash of
 its whole subtree. Subtrees that recur across many different pages of a host are its
 template, and their blocks go. Elements that say what they are (menus, footers,
-adverts, comments and so on) go wherever they stand. If a page marks its article, only
+adverts, comments and so on) go wherever they stand. Pages are read twice, for their
+hashes and for their text, so that no copy of the text is kept in between. If a page marks its article, only
 that remains, less the subtrees in it that recur beside different text: a notice goes,
 the paragraphs of an article that the host repeats stay.
 """
@@ -13,8 +14,10 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from dataclasses import dataclass, field
 from hashlib import blake2b
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +41,11 @@ ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "div", "dl", "fie
                   "h3", "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "pre", "section", "table", "ul"}
 BOILERPLATE = {"aside", "button", "datalist", "dialog", "footer", "form", "head", "iframe", "input", "menu", "nav", "noscript",
                "script", "select", "style", "svg", "template", "textarea", "title"}
-#: Words of class, id or role that name a part which is not main text.
-NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
-         "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
-         "notice", "popup", "promo", "promotion", "related", "replies", "share", "sharing", "sidebar", "social", "sponsor",
-         "sponsored", "subscribe", "widget"}
+#: Whole values of class, id or role that name a part which is not main text.
+NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comment-list", "comments",
+         "consent", "contentinfo", "cookie", "cookie-banner", "cookie-notice", "cookies", "disqus", "disqus_thread", "footer", "menu",
+         "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promotion", "related", "related-posts",
+         "replies", "share", "sharing", "sidebar", "site-footer", "site-header", "social", "sponsor", "sponsored", "subscribe", "widget"}
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
 
@@ -57,26 +60,28 @@ class Element:
 
 
 def _labels(attributes: str) -> set[str]:
-    return {word for value in NAMED.findall(attributes) for word in re.split(r"[^a-z]+", value.lower())} if "=" in attributes else set()
+    return {word for value in NAMED.findall(attributes) for word in value.strip("\"'").lower().split()} if "=" in attributes else set()
 
 
 def _longest_others(texts: list[str], owners: list[int], parents: list[int]) -> list[int | None]:
-    """For each element with blocks, the hash of the longest block outside it, 0 if there is none; None for elements without blocks."""
-    found: list[int | None] = [None] * len(parents)
-    around = []
-    for owner in owners:
-        above = {owner}
-        while parents[owner] >= 0:
-            owner = parents[owner]
-            above.add(owner)
-        around.append(above)
-    waiting = set().union(*around)
-    for element in waiting:
-        found[element] = 0
-    for i in sorted(range(len(texts)), key=lambda i: (-len(texts[i]), texts[i])):
-        for element in waiting - around[i]:
-            found[element] = zlib.crc32(texts[i].encode()) + 1
-        waiting &= around[i]
+    """For each element with blocks, the hash of the longest block outside it, 0 if there is none; None for elements without blocks.
+
+    An element's blocks stand in a row, so the longest one outside is the longest before or after them.
+    """
+    first, last = [len(texts)] * len(parents), [-1] * len(parents)
+    for i, owner in enumerate(owners):
+        first[owner], last[owner] = min(first[owner], i), i
+    for element in range(len(parents) - 1, 0, -1):
+        above = parents[element]
+        first[above], last[above] = min(first[above], first[element]), max(last[above], last[element])
+    none = (0, "")
+    ranks = [(len(text), text) for text in texts]
+    before = list(accumulate(ranks, max, initial=none))
+    after = list(accumulate(reversed(ranks), max, initial=none))[::-1]
+    found: list[int | None] = []
+    for start, end in zip(first, last):
+        longest = max(before[start], after[end + 1])[1]
+        found.append(None if end < 0 else zlib.crc32(longest.encode()) + 1 if longest else 0)
     return found
 
 
@@ -92,7 +97,7 @@ def read_blocks(page: str) -> tuple[list[str], list[int], list[int], list[int],
     """
     elements, open_elements = [Element("", -1, False, False)], [0]
     texts, owners, inside, line = [], [], [], []
-    marked = False
+    marked, waiting = False, Counter()
 
     def end_block():
         text = SPACE.sub(" ", html.unescape("".join(line))).strip()
@@ -109,6 +114,7 @@ def read_blocks(page: str) -> tuple[list[str], list[int], list[int], list[int],
             if element.tag not in INLINE:
                 end_block()
             open_elements.pop()
+            waiting[element.tag] -= 1
             elements[element.parent].digest.update(element.digest.digest())
 
     def add(text: str):
@@ -127,9 +133,8 @@ def read_blocks(page: str) -> tuple[list[str], list[int], list[int], list[int],
             continue
         name = name.lower()
         if ending:
-            depth = next((i for i in range(len(open_elements) - 1, 0, -1) if elements[open_elements[i]].tag == name), 0)
-            if depth:
-                close(depth)
+            if waiting[name] > 0:
+                close(next(i for i in range(len(open_elements) - 1, 0, -1) if elements[open_elements[i]].tag == name))
             continue
         if name in VOID:
             if name not in INLINE:
@@ -138,7 +143,7 @@ def read_blocks(page: str) -> tuple[list[str], list[int], list[int], list[int],
                 line.append(" ")
             continue
         closes = CLOSES.get(name) or ({"p"} if name in ENDS_PARAGRAPH else ())
-        for depth in range(len(open_elements) - 1, 0, -1):
+        for depth in range(len(open_elements) - 1, 0, -1) if any(waiting[tag] > 0 for tag in closes) else ():
             around = elements[open_elements[depth]].tag
             if around in closes:
                 close(depth)
@@ -164,6 +169,7 @@ def read_blocks(page: str) -> tuple[list[str], list[int], list[int], list[int],
             continue
         else:
             open_elements.append(len(elements) - 1)
+            waiting[name] += 1
     add(UNFINISHED_TAG.sub("", page[at:]))
     close(1)
     end_block()
@@ -198,41 +204,37 @@ def extract_text(pages: DataFrame, fewest_pages: int = 5, least_share: float = 0
     repeated rows are read each.
     """
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
+    pages = pages.select("page_id", "url", "html", F.when(host != "", host).alias("host"), F.xxhash64(F.coalesce("html", F.lit(""))).alias("page_hash"))
 
     def start():
-        def row(page_id, url, host, page):
-            return page_id, url, host or None, zlib.crc32((page or "").encode()), *read_blocks(page or "")
+        def row(host, page_hash, page):
+            *_, hashes, beside, marked = read_blocks(page or "")
+            return host, page_hash, marked, [tree for tree in dict.fromkeys(zip(hashes, beside)) if tree[0]]
         return row
 
     read = stored(map_rows(
-        pages.select("page_id", "url", host.alias("host"), "html"),
-        "page_id bigint, url string, host string, page_hash bigint, texts array<string>, owners array<int>, "
-        "parents array<int>, hashes array<bigint>, beside array<bigint>, marked boolean", start)
-        .withColumn("row", F.monotonically_increasing_id()), "page_blocks")
-
-    trees = (read.where("host is not null")
-             .select("row", "host", "page_hash", "marked", F.explode(F.array_distinct(F.arrays_zip("hashes", "beside"))).alias("tree"))
-             .select("row", "host", "page_hash", "marked", F.col("tree.hashes").alias("hash"), F.col("tree.beside").alias("beside")).where("hash != 0"))
+        pages.where("host is not null").select("host", "page_hash", "html"),
+        "host string, page_hash bigint, marked boolean, trees array<struct<hash: bigint, beside: bigint>>", start), "page_trees")
+    trees = read.select("host", "page_hash", "marked", F.explode("trees").alias("tree")).select("host", "page_hash", "marked", "tree.*").distinct()
     sizes = read.groupBy("host").agg(F.count_distinct("page_hash").alias("pages"))
     different = F.when(F.col("beside").isNull(), F.col("seen")).otherwise(1)
-    template = (trees.select("host", "hash", "beside", "page_hash").distinct().groupBy("host", "hash", "beside").agg(F.count("*").alias("seen"))
+    template = (trees.groupBy("host", "hash", "beside").agg(F.count("*").alias("seen"))
                 .groupBy("host", "hash").agg(F.sum("seen").alias("seen"), F.sum(different).alias("different"))
                 .where(F.col("different") >= fewest_pages).join(sizes, "host")
                 .where(F.col("different") >= least_share * F.col("pages"))
                 .select("host", "hash", ((F.col("different") >= least_in_articles * F.col("pages")) & (2 * F.col("different") >= F.col("seen"))).alias("wide")))
-    template = stored(template, "template")
-
-    def found(chosen: str, known: str = "true") -> DataFrame:
-        return trees.where(chosen).join(template.where(known), ["host", "hash"]).groupBy("row").agg(F.collect_list("hash").alias("template"))
+    # Few marked articles hold template. What is found is written first, so that Spark knows its size and can leave the pages in place.
+    found = stored(trees.join(stored(template, "template"), ["host", "hash"]).where("not marked or wide and beside is not null")
+                   .groupBy("host", "page_hash").agg(F.collect_set("hash").alias("template")), "page_templates")
 
     def finish():
-        return lambda page_id, url, *blocks: (page_id, url, _main_text(*blocks))
+        def row(page_id, url, page, template):
+            texts, owners, parents, hashes, _, _ = read_blocks(page or "")
+            return page_id, url, _main_text(texts, owners, parents, hashes, template)
+        return row
 
-    # Few marked articles hold template. Their findings are written first, so that Spark knows their size and can leave the pages in place.
-    columns = ["page_id", "url", "texts", "owners", "parents", "hashes", "template"]
-    others = read.where("not marked").join(found("not marked"), "row", "left").select(columns)
-    articles = read.where("marked").join(stored(found("marked and beside is not null", "wide"), "in_articles"), "row", "left").select(columns)
-    return map_rows(articles.union(others), "page_id bigint, url string, text string", finish)
+    return map_rows(pages.join(found, ["host", "page_hash"], "left").select("page_id", "url", "html", "template"),
+                    "page_id bigint, url string, text string", finish)
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:

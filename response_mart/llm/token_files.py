@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,12 @@ class LibraryPieces(dict):
         return packed
 
 
+@lru_cache(maxsize=1)
+def library_pieces(definition: str, dtype: str) -> LibraryPieces:
+    """The pieces that this Python process has met so far; it runs one task after another."""
+    return LibraryPieces(definition, dtype)
+
+
 def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder: str) -> DataFrame:
     """Encode every document, append ``end_id`` and write the parts; returns the manifest.
 
@@ -67,7 +74,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder:
     definition = docs.sparkSession.sparkContext.broadcast(definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, end = LibraryPieces(definition.value, dtype), np.array([end_id], dtype).tobytes()
+        pieces, end = library_pieces(definition.value, dtype), np.array([end_id], dtype).tobytes()
         path, ids, offsets, doc_ids = f"{folder}/{uuid.uuid4().hex}", None, [0], []
         for batch in batches:
             ids = ids or open_output(path + ".ids")

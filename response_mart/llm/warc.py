@@ -45,7 +45,10 @@ def format_record(page_id, url, payload: bytes, digest: str, refers_to, date: st
 
 
 def read_record(stream) -> tuple[dict[str, str], bytes, bytes] | None:
-    """Next record of an inflated stream: its header fields, header bytes and block; None at the end."""
+    """Next record of an inflated stream: its header fields by lower-case name, header bytes and block; None at the end.
+
+    White space around a value does not count, and a line that starts with white space goes on with the last value.
+    """
     while (line := stream.readline()) in (b"\r\n", b"\n"):
         pass
     if not line:
@@ -53,8 +56,9 @@ def read_record(stream) -> tuple[dict[str, str], bytes, bytes] | None:
     lines = [line]
     while (line := stream.readline()) not in (b"\r\n", b"\n", b""):
         lines.append(line)
-    fields = dict(part.decode().rstrip("\r\n").split(": ", 1) for part in lines[1:])
-    block = stream.read(int(fields["Content-Length"]))
+    joined = re.sub(rb"\r?\n[ \t]+", b" ", b"".join(lines[1:])).decode("latin-1")
+    fields = {name.strip().lower(): value.strip() for name, _, value in (part.partition(":") for part in joined.split("\n"))}
+    block = stream.read(int(fields["content-length"]))
     return fields, b"".join(lines) + b"\r\n", block
 
 
@@ -125,7 +129,7 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 6) -> Data
                 fields, header, block = record
                 member = gzip.compress(header + block + b"\r\n\r\n", level, mtime=0)
                 archive.write(member)
-                index.write(f"{at}\t{len(member)}\t{fields['WARC-Type']}\t{fields.get('WARC-Record-ID', '')}\n".encode())
+                index.write(f"{at}\t{len(member)}\t{fields['warc-type']}\t{fields.get('warc-record-id', '')}\n".encode("latin-1"))
                 at += len(member)
         yield pa.RecordBatch.from_pydict({"path": [path]})
 
@@ -152,13 +156,13 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 archive.seek(int(at))
                 fields, _, block = read_record(io.BytesIO(zlib.decompress(archive.read(int(length)), 31)))
                 http, _, payload = block.partition(b"\r\n\r\n")
-                revisit = fields["WARC-Type"] == "revisit"
+                revisit = fields["warc-type"] == "revisit"
                 rows.append((
-                    page(fields["WARC-Record-ID"]),
+                    page(fields["warc-record-id"]),
                     int(re.search(rb"Content-Length: (\d+)", http)[1]) if revisit else len(payload),
-                    fields["WARC-Payload-Digest"].removeprefix("sha1:") if revisit
+                    fields["warc-payload-digest"].removeprefix("sha1:") if revisit
                     else base64.b32encode(hashlib.sha1(payload).digest()).decode(),
-                    fields["WARC-Type"], page(fields.get("WARC-Refers-To"))))
+                    fields["warc-type"], page(fields.get("warc-refers-to"))))
         names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
         types = ["int64", "int64", "string", "string", "int64"]
         columns = zip(*rows) if rows else ([] for _ in names)

@@ -303,6 +303,48 @@ def test_notices_inside_marked_articles_go_and_copied_articles_stay(spark):
     assert found == {**{i: f"Title {i}\nA long story about {i}" for i in range(8)}, **{10 + i: "The same text\non every page" for i in range(8)}}
 
 
+def test_names_that_only_contain_a_listed_word_stay(spark):
+    page = ("<article><p class='share-price'>Prices rose.</p><div id='ad-hoc-committee'>They met.</div><p class='related-work x'>Others wrote."
+            "</p><div class='x sidebar'>Gone</div></article>")
+    rows = spark.createDataFrame([(1, "http://a.example.com", page)], "page_id bigint, url string, html string")
+    assert [row.text for row in page_text.extract_text(rows).collect()] == ["Prices rose.\nThey met.\nOthers wrote."]
+
+
+@pytest.mark.parametrize("tags", ["<div>x", "<b>x</i><p>", "<article><section>word</p>"])
+def test_long_pages_of_broken_markup_are_read(tags):
+    texts, owners, parents, *_ = page_text.read_blocks(tags * (1_000_000 // len(tags)))
+    assert len(texts) == len(owners) and len(parents) > 50_000
+
+
+def test_longest_block_outside_equals_a_search(spark):
+    chosen = random.Random(8)
+    for _ in range(40):
+        page = "<main>" + "".join(chosen.choice(["<div>", "</div>", "<p>", f"{'w' * chosen.randint(1, 5)} ", "<b>", "</b>"]) for _ in range(60))
+        texts, owners, parents, *_ = page_text.read_blocks(page)
+        found = page_text._longest_others(texts, owners, parents)
+        for element in range(len(parents)):
+            def within(owner):
+                while owner != element and owner > 0:
+                    owner = parents[owner]
+                return owner == element
+            others = [text for text, owner in zip(texts, owners) if not within(owner)]
+            if len(others) == len(texts):
+                assert found[element] is None
+            else:
+                assert found[element] == (zlib.crc32(max(others, key=lambda text: (len(text), text)).encode()) + 1 if others else 0)
+
+
+def test_foreign_archives_are_normalised(spark, tmp_path):
+    # A made-up archive in every legal spelling of a header.
+    import gzip
+
+    records = [b"WARC/1.0\r\nWARC-Type:response\r\nwarc-record-id:  <urn:page:7>\r\nX-Note: one\r\n  two \xe9\r\ncontent-LENGTH:9\r\n\r\nA: b\r\n\r\nx\r\n\r\n",
+               b"WARC/1.0\nWARC-TYPE:\tresponse\nWARC-Record-ID: <urn:page:8>\nContent-Length: 4\n\n\r\n\r\n\r\n\r\n"]
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    made = warc.normalise_archives(spark.createDataFrame([(f"file://{tmp_path}/a.warc.gz",)], "path string"), new_run_dir(spark, "foreign"))
+    assert sorted((row.page_id, row.payload_bytes, row.record_type) for row in warc.read_archives(made).collect()) == [(7, 1, "response"), (8, 0, "response")]
+
+
 def test_empty_tables(spark, documents):
     none, pages = documents.limit(0), spark.createDataFrame([], PAGES)
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
