@@ -97,19 +97,21 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
 
     def overwrite_partition(self, df: DataFrame, table: str, partition_column: str,
-                            value: str) -> None:
+                            value: str | int) -> None:
         """Replace exactly one partition with ``df`` (its columns in table order).
 
-        The static partition spec limits the overwrite to that one day; every
-        other partition is untouched, and loading the same day again leaves one copy.
+        ``value`` is a day or a number. The static partition spec limits the overwrite
+        to that one partition; every other one is untouched, and loading the same day
+        again leaves one copy.
         """
+        literal = str(value) if isinstance(value, int) else f"DATE'{value}'"
         cols = [c for c in self.table(table).columns if c != partition_column]
         view = unique_name("load")
         df.select(*cols).createOrReplaceTempView(view)
         try:
             self.spark.sql(
                 f"INSERT OVERWRITE TABLE {self.name(table)} "
-                f"PARTITION ({partition_column} = DATE'{value}') SELECT * FROM {view}")
+                f"PARTITION ({partition_column} = {literal}) SELECT * FROM {view}")
         finally:
             self.spark.catalog.dropTempView(view)
 
