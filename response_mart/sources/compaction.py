@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from response_mart.session import path_exists, unique_name
+from response_mart.session import path_exists, stored, unique_name
 from response_mart.sources.warehouse import Warehouse
 
 FILE_BYTES = 128 * 1024 * 1024
@@ -21,45 +21,83 @@ def partition_files(rows: DataFrame, partition_column: str) -> DataFrame:
         F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"), F.min("pair").alias("smallest_pair"))
 
 
+def _current_files(wh: Warehouse, table: str, partition_column: str) -> DataFrame:
+    wh.spark.catalog.refreshTable(wh.name(table))
+    return wh.table(table).select(F.col(partition_column).alias("part"), F.col("_metadata.file_path").alias("file")).distinct()
+
+
+def _of_parts(rows: DataFrame, parts: DataFrame, partition_column: str) -> DataFrame:
+    """Rows of the partitions in ``parts``, a NULL one included."""
+    return rows.join(parts.select("part"), F.col(partition_column).eqNullSafe(F.col("part")), "left_semi")
+
+
 def compact(wh: Warehouse, table: str, partition_column: str, file_bytes: int = FILE_BYTES) -> None:
     """Merges files within each partition until no two together are smaller than ``file_bytes``.
 
-    The rows of partitions that need it are copied aside first, and the copy is logged
-    before it replaces them. A run that finds a logged copy not yet put in place does so
-    first, so a stop at any point loses and repeats nothing; load no rows into the table
-    between such a stop and the next run. Other partitions are left untouched.
+    The rows of partitions that need it are copied aside first, and the copy is logged with
+    the files it stands for before it replaces them. A partition that has got other files
+    since is left for a fresh copy. A run that finds a logged copy not yet put in place looks
+    at each of its partitions: those that still have their files need nothing; where the
+    files are gone without the copy's rows in their place, it adds them to whatever has been
+    loaded since. So a stop at any point loses and repeats nothing. Loads and merges of one
+    partition take turns; other partitions are left untouched.
     """
     spark, log = wh.spark, wh.path(f"{table}_compaction_log")
+    kind = wh.table(table).schema[partition_column].dataType
 
     def note(copy: str, state: str) -> None:
         spark.createDataFrame([(copy, state)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log)
 
-    def put_in_place(copy: str) -> None:
-        rows = spark.read.parquet(copy)
-        rows = rows.withColumn(partition_column, F.col(partition_column).cast(wh.table(table).schema[partition_column].dataType))
+    def rows_of(copy: str) -> DataFrame:
+        return spark.read.parquet(f"{copy}/rows").withColumn(partition_column, F.col(partition_column).cast(kind))
+
+    def compare(copy: str) -> DataFrame:
+        """For each partition of a copy the files it stands for, how many are left, and how many others there are."""
+        listed = spark.read.parquet(f"{copy}/files").withColumn("listed", F.lit(1))
+        now = _current_files(wh, table, partition_column).withColumn("there", F.lit(1))
+        both = listed.join(now.withColumnsRenamed({"part": "part_now", "file": "file_now"}), F.expr("part <=> part_now and file = file_now"), "full")
+        parts = both.select(F.when(F.col("listed").isNull(), F.col("part_now")).otherwise(F.col("part")).alias("part"), "listed", "there")
+        return parts.groupBy("part").agg(F.count("listed").alias("listed"), F.count(F.expr("listed + there")).alias("left"),
+                                         F.count("there").alias("there")).where("listed > 0")
+
+    def replace(copy: str) -> None:
+        same = stored(compare(copy).where("left = listed and there = listed"), "unchanged_parts")
+        rows = _of_parts(rows_of(copy), same, partition_column)
         pieces = partition_files(rows, partition_column).select(
-            partition_column, F.greatest(F.floor(F.col("bytes") / file_bytes), F.lit(1)).alias("_files"))
+            F.col(partition_column).alias("part"), F.greatest(F.floor(F.col("bytes") / file_bytes), F.lit(1)).alias("_files"))
         tasks = pieces.agg(F.sum("_files")).collect()[0][0]
-        # A row's place in the copy spreads large partitions evenly, and the same way if a task runs again.
-        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        dealt = rows.withColumn("_place", place).join(pieces, partition_column).withColumn("_piece", F.pmod("_place", "_files"))
-        wh.overwrite_partitions(dealt.repartition(tasks, partition_column, "_piece"), table, partition_column)
+        if tasks:
+            # A row's place in the copy spreads large partitions evenly, and the same way if a task runs again.
+            place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+            dealt = rows.withColumn("_place", place).join(pieces, F.col(partition_column).eqNullSafe(F.col("part"))).withColumn(
+                "_piece", F.pmod("_place", "_files"))
+            wh.overwrite_partitions(dealt.repartition(tasks, partition_column, "_piece"), table, partition_column)
+        note(copy, "in place")
+
+    def recover(copy: str) -> None:
+        gone = stored(compare(copy).where("left < listed"), "replaced_parts")
+        copied = _of_parts(rows_of(copy), gone, partition_column).select(wh.table(table).columns)
+        missing = copied.exceptAll(_of_parts(wh.table(table), gone, partition_column))
+        lost = stored(missing.select(F.col(partition_column).alias("part")).distinct(), "lost_parts")
+        if not lost.isEmpty():
+            wh.append(_of_parts(copied, lost, partition_column), table, partition_column)
         note(copy, "in place")
 
     if path_exists(spark, log):
         left = spark.read.schema(LOG_SCHEMA).parquet(log).groupBy("copy").agg(F.max(F.col("state") == "in place").alias("done"))
         for row in left.where(~F.col("done")).collect():
-            put_in_place(row["copy"])
+            recover(row["copy"])
     while True:
-        spark.catalog.refreshTable(wh.name(table))
-        small = partition_files(wh.table(table), partition_column).where(F.col("smallest_pair") < file_bytes)
-        days = [row[0] for row in small.select(partition_column).collect()]
-        if not days:
+        files = stored(_current_files(wh, table, partition_column), "files")
+        small = stored(partition_files(wh.table(table), partition_column).where(F.col("smallest_pair") < file_bytes).select(
+            F.col(partition_column).alias("part")), "small_parts")
+        if small.isEmpty():
             return
         copy = f"{wh.path(table)}_compaction/{unique_name('copy')}"
-        wh.table(table).where(F.col(partition_column).isin(days)).write.partitionBy(partition_column).parquet(copy)
+        small.join(files.withColumnRenamed("part", "of"), F.expr("part <=> of")).select("part", "file").write.parquet(f"{copy}/files")
+        _of_parts(wh.table(table), small, partition_column).repartition(partition_column).write.parquet(f"{copy}/rows")
         note(copy, "copied")
-        put_in_place(copy)
+        replace(copy)
         # Only the copy that this very call has made.
         path = spark._jvm.org.apache.hadoop.fs.Path(copy)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
@@ -72,5 +110,7 @@ def compaction_report(wh: Warehouse, table: str, partition_column: str, file_byt
     counts = wh.spark.createDataFrame(list(before.items()), f"{partition_column} {kind}, files_before long")
     compact(wh, table, partition_column, file_bytes)
     rows = wh.table(table).groupBy(partition_column).agg(F.count(F.lit(1)).alias("rows"))
-    after = partition_files(wh.table(table), partition_column).select(partition_column, F.col("files").alias("files_after"))
-    return rows.join(counts, partition_column).join(after, partition_column)
+    after = partition_files(wh.table(table), partition_column).select(F.col(partition_column).alias("_after"), F.col("files").alias("files_after"))
+    counts = counts.withColumnRenamed(partition_column, "_before")
+    return (rows.join(counts, F.col(partition_column).eqNullSafe(F.col("_before"))).join(after, F.col(partition_column).eqNullSafe(F.col("_after")))
+            .drop("_before", "_after"))
