@@ -1,14 +1,16 @@
 """Benchmark decontamination by winnowing.
 
-A benchmark window of 13 words holds seven 7-word grams. The smallest of their
-hashes is the window's fingerprint; equal windows have equal fingerprints, so no
-shared span of 13 words is missed. Documents meet the benchmark on fingerprints
-first; the few hits are extended to whole windows, which must be equal too.
+A window of 13 words holds seven 7-word grams. The smallest of their hashes is the
+window's fingerprint; equal windows have equal fingerprints, so no shared span of 13
+words is missed. Neighbouring windows mostly have the same fingerprint, so a document
+sends out about one for every four words, with the words around it. Where the benchmark
+has that fingerprint, the hit is extended to whole windows, which must be equal too.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,30 +35,66 @@ def _positions(length: int) -> Column:
     return F.sequence(F.lit(0), F.size("words") - length)
 
 
-def _short_window(length: int):
-    """Struct of a window of a short item; its own hash is its fingerprint."""
-    def window(i: Column) -> Column:
-        hashed = F.xxhash64(F.lit(length), *(F.get("words", i + j) for j in range(length)))
-        return F.struct(i.alias("at"), F.lit(length).alias("length"), hashed.alias("mark"), hashed.alias("window"))
-    return window
-
-
-def _windows(texts: DataFrame, short: list[int]) -> DataFrame:
-    """One row per window of WINDOW words, and of each length in ``short``: position, length, fingerprint and hash."""
-    grams = texts.withColumn("words", _word_hashes(F.col("text"))).withColumn("grams", F.when(
-        F.size("words") >= WINDOW, F.transform(
-            _positions(GRAM), lambda i: F.xxhash64(*(F.get("words", i + j) for j in range(GRAM))))))
-    whole = F.when(F.size("words") >= WINDOW, F.transform(_positions(WINDOW), lambda i: F.struct(
-        i.alias("at"), F.lit(WINDOW).alias("length"),
-        F.least(*(F.get("grams", i + j) for j in range(WINDOW - GRAM + 1))).alias("mark"),
-        F.xxhash64(F.get("grams", i), F.get("grams", i + WINDOW - GRAM)).alias("window"))))
-    parts = [whole]
-    for length in short:
-        parts.append(F.when(F.size("words") >= length, F.transform(_positions(length), _short_window(length))))
-    found = F.concat(*(F.coalesce(part, F.array().cast(
-        "array<struct<at:int,length:int,mark:bigint,window:bigint>>")) for part in parts)) if short else whole
+def _gram(words: str | Column, at: Column) -> Column:
+    return F.xxhash64(*(F.get(words, at + i) for i in range(GRAM)))
+
+
+def _short_hash(length: int, at: Column) -> Column:
+    """Hash of a window of a short item; it is its own fingerprint."""
+    return F.xxhash64(F.lit(length), *(F.get("words", at + i) for i in range(length)))
+
+
+def _short_mark(length: int) -> Callable[[Column], Column]:
+    return lambda i: F.struct(i.alias("at"), F.lit(length).alias("length"), _short_hash(length, i).alias("mark"),
+                              F.array().cast("array<bigint>").alias("around"))
+
+
+def _with_fingerprints(texts: DataFrame) -> DataFrame:
+    """Adds the hashes of words and grams, and the fingerprint of each window of WINDOW words."""
+    long = F.size("words") >= WINDOW
+    return (texts.withColumn("words", _word_hashes(F.col("text")))
+            .withColumn("grams", F.when(long, F.transform(_positions(GRAM), lambda i: _gram("words", i))))
+            .withColumn("marks", F.when(long, F.transform(_positions(WINDOW), lambda i: F.least(
+                *(F.get("grams", i + j) for j in range(WINDOW - GRAM + 1)))))))
+
+
+def _item_windows(items: DataFrame) -> DataFrame:
+    """The distinct windows of each item: item_id, length, fingerprint and hash. A short item is one window."""
+    whole = F.transform(_positions(WINDOW), lambda i: F.struct(
+        F.lit(WINDOW).alias("length"), F.get("marks", i).alias("mark"),
+        F.xxhash64(F.get("grams", i), F.get("grams", i + WINDOW - GRAM)).alias("window")))
+    found = F.when(F.size("words") >= WINDOW, whole)
+    for length in range(1, WINDOW):
+        hashed = _short_hash(length, F.lit(0))
+        found = found.when(F.size("words") == length, F.array(F.struct(
+            F.lit(length).alias("length"), hashed.alias("mark"), hashed.alias("window"))))
+    return _with_fingerprints(items).select("item_id", F.explode(found).alias("w")).select("item_id", "w.*").distinct()
+
+
+def _document_marks(texts: DataFrame, short: list[int]) -> DataFrame:
+    """Fingerprints of whole texts: length, fingerprint, and the words of all windows around it with their position.
+
+    A gram is sent out once, if it is the fingerprint of any window that holds it.
+    For lengths in ``short``, every window is its own fingerprint.
+    """
+    spare = WINDOW - GRAM
+    chosen = F.filter(_positions(GRAM), lambda i: F.get("grams", i) == F.greatest(*(F.get("marks", i - j) for j in range(spare + 1))))
+    parts = [F.when(F.size("words") >= WINDOW, F.transform(chosen, lambda i: F.struct(
+        F.greatest(i - spare, F.lit(0)).alias("at"), F.lit(WINDOW).alias("length"), F.get("grams", i).alias("mark"),
+        F.slice("words", F.greatest(i - spare, F.lit(0)) + 1, F.least(i, F.lit(spare)) + WINDOW).alias("around"))))]
+    parts += [F.when(F.size("words") >= length, F.transform(_positions(length), _short_mark(length))) for length in short]
+    none = F.array().cast("array<struct<at:int,length:int,mark:bigint,around:array<bigint>>>")
+    found = F.concat(*(F.coalesce(part, none) for part in parts)) if short else parts[0]
     others = [name for name in texts.columns if name != "text"]
-    return grams.select(*others, F.explode_outer(found).alias("w")).select(*others, "w.*").where("mark is not null")
+    return _with_fingerprints(texts).select(*others, F.explode(found).alias("m")).select(*others, "m.*")
+
+
+def _extended(hits: DataFrame) -> DataFrame:
+    """One row per window around each fingerprint that the benchmark has: position, length and hash."""
+    whole = F.transform(F.sequence(F.lit(0), F.size("around") - WINDOW), lambda i: F.struct(
+        (F.col("at") + i).alias("at"), F.xxhash64(_gram("around", i), _gram("around", i + WINDOW - GRAM)).alias("window")))
+    windows = F.when(F.size("around") >= WINDOW, whole).otherwise(F.array(F.struct("at", F.col("mark").alias("window"))))
+    return hits.select("doc_id", "text_hash", "length", F.explode(windows).alias("w")).select("doc_id", "text_hash", "length", "w.*")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, broadcast_bytes: int = 64 << 20) -> DataFrame:
@@ -70,14 +108,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, broadcast_bytes: i
     """
     items = benchmark.select("item_id", "text").withColumn("size", F.size(_word_hashes(F.col("text"))))
     short = sorted(row["size"] for row in items.where(F.col("size").between(1, WINDOW - 1)).select("size").distinct().collect())
-    wanted = stored(_windows(items, short).where(F.col("length") == F.least("size", F.lit(WINDOW)))
-                    .select("item_id", "length", "mark", "window").distinct(), "benchmark_windows")
+    wanted = stored(_item_windows(items), "benchmark_windows")
     small = sum(_file_sizes(wanted)) < broadcast_bytes
     fits = F.broadcast if small else (lambda frame: frame)
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    hits = stored(_windows(texts, short)
-                  .join(fits(wanted.select("mark").distinct()), "mark")
+    hits = stored(_extended(_document_marks(texts, short).join(fits(wanted.select("length", "mark").distinct()), ["length", "mark"]))
                   .join(fits(wanted.select("length", "window").distinct()), ["length", "window"])
                   .select("doc_id", "text_hash", "at", "length", "window"), "benchmark_hits")
     key = ["doc_id", "text_hash"]

@@ -236,6 +236,11 @@ def test_contamination_equals_brute_force(spark, documents):
         assert Counter((row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids)) for row in found) == want
 
 
+def test_documents_send_out_few_fingerprints(spark):
+    texts = spark.createDataFrame([(1, " ".join(str(i * i) for i in range(20000)))], "doc_id bigint, text string")
+    assert 0 < decontamination._document_marks(texts, []).count() < 0.3 * 20000
+
+
 def test_rules_equal_brute_force_and_bad_hosts_fail(spark, documents):
     want = Counter()
     for doc_id, text in TEXTS:
@@ -268,6 +273,20 @@ def test_quality_model_learns_from_both_views(spark):
     assert none.count() == len(TEXTS)
 
 
+def test_toxic_words_are_learnt_from_labels(spark):
+    # Made-up insults: two invented words mark toxic texts.
+    insults = ["zorkface", "Blimhead"]
+    texts = [(i, " ".join([*words(i, 30 + i % 37), *([insults[i // 10 % 2]] if i % 5 == 0 else []), *words(i + 1000, 900 if i == 50 else 9)]))
+             for i in range(500)] + [(None, " ".join([*words(5000, 50), "Zorkface"])), (900, None), (901, " \n")]
+    documents = make_documents(spark, texts)
+    labels = spark.createDataFrame([(i, None if i % 4 else 1, int(i % 5 == 0)) for i in range(0, 500, 2)] + [(None, 0, 1), (7777, 0, 1)],
+                                   "doc_id bigint, quality int, toxic int")
+    model = co_training.train_document_model(documents, labels)
+    assert set(model.telling) == {b"zorkface", b"blimhead"}
+    kept = {row.doc_id for row in co_training.drop_low_quality(documents, labels).select("doc_id").collect()}
+    assert kept == {i for i in range(500) if i % 5} | {900, 901}
+
+
 PAGES = "page_id bigint, url string, html string, text string, host string"
 
 
