@@ -142,11 +142,18 @@ class Target:
         self.calibrate()
 
     def learn_text(self, sums: np.ndarray, count: float) -> None:
-        """Move the text view towards the labelled rows and those that the metadata view has labelled."""
+        """Move the text view towards rows that the metadata view has labelled, unless it then fits the held-out rows worse."""
         view, taught = self.views[0], ~self.held
+        before, loss = (view.weights, view.slope, view.intercept), self.text_loss()
         own = slopes(view.inputs(self.text[taught]), self.labels[taught], np.ones(taught.sum()), view.weights)
         view.weights = newton_step(view.weights, own + self.trust(count) * sums)
         self.calibrate()
+        if not self.text_loss() <= loss:
+            view.weights, view.slope, view.intercept = before
+
+    def text_loss(self) -> float:
+        told, labels = self.views[0].log_odds(self.text[self.held]), self.labels[self.held]
+        return float(np.logaddexp(0, np.where(labels > 0.5, -told, told)).sum())
 
     def trust(self, count: float) -> float:
         """Weight of a row that a view has labelled: together they count no more than the labelled rows."""
