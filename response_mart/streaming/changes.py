@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from response_mart.functions.text import norm_upper
 from response_mart.operators.changes import initial_state, live_rows, merge_changes
+from response_mart.schemas import INCIDENT_ID
+from response_mart.session import path_exists
 from response_mart.streaming.batchlog import (BatchLog, RunningMax, TwoSlotTable, max_micros,
                                               micros_literal, run_foreach_batch)
 
@@ -49,24 +51,37 @@ class ChangeUpsert:
     A change applies to its id only when its change_id is greater than the one
     that last set the id, so repeated or older changes never overwrite newer
     ones, in any batching or arrival order. Deleted ids stay as tombstones.
+
+    The state is stored in two parts: the rows it started with, written once, and
+    those of the ids changed since. A batch is merged into the second part, which takes
+    the place of the first part's rows, so its cost follows the changes and not the table.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = TwoSlotTable(spark, path)
+        self.start = f"{self.table.path}/_start"
 
     def initialise(self, base: DataFrame | None) -> None:
         """Stores the starting state as the version before the first batch."""
         if self.table.version_in_slot(-1) is None and self.table.version_in_slot(0) is None:
-            state = initial_state(base) if base is not None else _empty_state(self.table.spark)
-            self.table.write(state, -1)
+            changed = _empty_state(self.table.spark)
+            if base is not None:
+                initial_state(base).write.mode("overwrite").parquet(self.start)
+                changed = initial_state(self.table.spark.createDataFrame([], base.schema))
+            self.table.write(changed, -1)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # Reads the previous slot and writes the other one, so the plan never
         # overwrites the files it reads.
         self.table.write(merge_changes(self.table.read(batch_id - 1), batch), batch_id)
 
-    def state(self) -> DataFrame:
-        return self.table.latest()
+    def state(self, version: int | None = None) -> DataFrame:
+        """The whole state after a batch, by default after the latest one."""
+        changed = self.table.latest() if version is None else self.table.read(version)
+        if not path_exists(self.table.spark, self.start):
+            return changed
+        start = self.table.spark.read.parquet(self.start)
+        return start.join(changed.select(INCIDENT_ID), INCIDENT_ID, "left_anti").select(*changed.columns).union(changed)
 
 
 def _empty_state(spark: SparkSession) -> DataFrame:
@@ -105,7 +120,7 @@ class OpenIncidentTracker(ChangeUpsert):
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         super().__call__(batch, batch_id)
-        self.counts.write(open_incident_counts(self.table.read(batch_id)), batch_id)
+        self.counts.write(open_incident_counts(self.state(batch_id)), batch_id)
 
     def live_counts(self) -> DataFrame:
         latest = self.counts.read()

@@ -122,3 +122,15 @@ def test_upsert_survives_a_crash_and_repeated_changes(spark, crash_batch):
            for r in upserted_table(sink).collect()}
     # Older change 3 never overwrites 5; the late insert 4 never revives the id deleted by 7.
     assert got == {("1", "X", 5), ("9", "C", None), ("3", "Z", 8)}
+
+
+def test_a_batch_stores_only_what_has_changed(spark):
+    work = tempfile.mkdtemp(prefix="run-upsert-")
+    base = _changes(spark, [(0, "insert", str(i), "B") for i in range(50)]).select(*SOURCE_COLUMNS)
+    sink = ChangeUpsert(spark, f"{work}/state")
+    sink.initialise(base)
+    sink(_changes(spark, [(5, "update", "1", "X"), (6, "delete", "2", None)]), 0)
+    sink(_changes(spark, [(7, "insert", "60", "Y"), (4, "update", "1", "OLD")]), 1)
+    assert {r.starfire_incident_id for r in sink.table.read(1).collect()} == {"1", "2", "60"}
+    found = {r.starfire_incident_id: r.incident_borough for r in upserted_table(sink).collect()}
+    assert found == {**{str(i): "B" for i in range(50) if i != 2}, "1": "X", "60": "Y"}
