@@ -63,8 +63,8 @@ def compact(wh: Warehouse, table: str, partition_column: str, file_bytes: int =
     def replace(copy: str) -> None:
         same = stored(compare(copy).where("left = listed and there = listed"), "unchanged_parts")
         rows = _of_parts(rows_of(copy), same, partition_column)
-        pieces = partition_files(rows, partition_column).select(
-            F.col(partition_column).alias("part"), F.greatest(F.floor(F.col("bytes") / file_bytes), F.lit(1)).alias("_files"))
+        pieces = stored(_of_parts(partition_files(wh.table(table), partition_column), same, partition_column).select(
+            F.col(partition_column).alias("part"), F.greatest(F.floor(F.col("bytes") / file_bytes), F.lit(1)).alias("_files")), "pieces")
         tasks = pieces.agg(F.sum("_files")).collect()[0][0]
         if tasks:
             # A row's place in the copy spreads large partitions evenly, and the same way if a task runs again.
@@ -95,7 +95,7 @@ def compact(wh: Warehouse, table: str, partition_column: str, file_bytes: int =
             return
         copy = f"{wh.path(table)}_compaction/{unique_name('copy')}"
         small.join(files.withColumnRenamed("part", "of"), F.expr("part <=> of")).select("part", "file").write.parquet(f"{copy}/files")
-        _of_parts(wh.table(table), small, partition_column).repartition(partition_column).write.parquet(f"{copy}/rows")
+        _of_parts(wh.table(table), small, partition_column).write.parquet(f"{copy}/rows")
         note(copy, "copied")
         replace(copy)
         # Only the copy that this very call has made.

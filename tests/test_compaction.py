@@ -44,6 +44,15 @@ def test_files_reach_the_asked_size(loaded):
     assert contents(loaded) == before
 
 
+def test_rows_are_dealt_anew_once_only(loaded, monkeypatch):
+    frame, calls = type(loaded.table("t")), []
+    repartition = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda self, *args: calls.append(args) or repartition(self, *args))
+    before = contents(loaded)
+    compaction.compact(loaded, "t", "day")
+    assert len(calls) == 1 and contents(loaded) == before and len(files(loaded)) == 2
+
+
 @pytest.mark.parametrize("emptied", [False, True])
 def test_a_stopped_run_is_finished_by_the_next(loaded, monkeypatch, emptied):
     before = contents(loaded)
