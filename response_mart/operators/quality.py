@@ -40,11 +40,15 @@ def split_valid(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def duplicate_incident_report(records: DataFrame) -> DataFrame:
-    """Ids delivered more than once: rows, batches, distinct versions, first and last batch."""
-    version = F.struct(*[F.col(c) for c in SOURCE_COLUMNS])
-    out = records.groupBy("starfire_incident_id").agg(
+    """Ids delivered more than once: rows, batches, distinct versions, first and last batch.
+
+    Versions are told apart by a SHA-256 digest of all their fields, so that a task keeps
+    32 bytes for each and not the whole record.
+    """
+    version = F.unhex(F.sha2(F.to_json(F.struct(*SOURCE_COLUMNS)), 256))
+    out = records.select("starfire_incident_id", "landed_on", version.alias("version")).groupBy("starfire_incident_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("landed_on").alias("batches"),
-        F.count_distinct(version).alias("versions"),
+        F.count_distinct("version").alias("versions"),
         F.min("landed_on").alias("first_landed_on"), F.max("landed_on").alias("last_landed_on"))
     return out.where(F.col("rows") > 1).select(
         "starfire_incident_id", F.col("rows").cast("long"), F.col("batches").cast("long"),

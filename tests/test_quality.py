@@ -1,6 +1,8 @@
 import pytest
 
+from response_mart.operators.quality import duplicate_incident_report
 from response_mart.plans import quality_jobs as j
+from response_mart.sources.tables import read_source
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -26,3 +28,16 @@ CASES = [
 def test_quality_job_matches_reference(spark, job, sql, tables):
     root = data_dir(tables)
     assert_same(job(spark, root), sql, root)
+
+
+def test_versions_are_compared_without_keeping_their_records(spark, capsys):
+    records = read_source(spark, data_dir("sf0.001"), "dispatch_incidents")
+    # Made-up deliveries: a missing and an empty ZIP, and text that moves to the next field, are versions of their own.
+    one = records.limit(1).drop("starfire_incident_id", "zipcode", "alarm_box_location")
+    values = spark.createDataFrame([("a", None, "x"), ("a", "", "x"), ("a", "", "x"), ("a", "x", ""), ("b", "", "")],
+                                   "starfire_incident_id string, zipcode string, alarm_box_location string")
+    found = duplicate_incident_report(one.crossJoin(values).select(*records.columns)).collect()
+    assert [(row.starfire_incident_id, row["rows"], row.versions) for row in found] == [("a", 4, 3)]
+    duplicate_incident_report(records).explain()
+    grouped = [line for line in capsys.readouterr().out.splitlines() if "HashAggregate" in line]
+    assert grouped and not any("alarm_box_number" in line for line in grouped)
