@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,9 +101,9 @@ def _as_text(c: str, kind) -> F.Column:
 def column_profile(records: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, distinct non-NULL values, and min and max in the column's order.
 
-    Counts, minima and maxima come from one pass that returns a single row. Distinct
-    counts unpivot each row to (column, value text) pairs; map-side partial
-    aggregation collapses repeated pairs before the shuffle.
+    Counts, minima and maxima come from one pass that returns a single row. For distinct
+    counts each column is read on its own, so that a task holds the values of one column
+    only; map-side partial aggregation collapses repeated values before the shuffle.
     """
     fields = records.schema.fields
     one = records.agg(F.count(F.lit(1)).alias("_rows"), *[
@@ -114,9 +116,9 @@ def column_profile(records: DataFrame) -> DataFrame:
                  _as_text(f"lo_{f.name}", f.dataType).alias("min_value"),
                  _as_text(f"hi_{f.name}", f.dataType).alias("max_value"))
         for f in fields])).alias("s")).select("s.*")
-    pairs = records.select(F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), _as_text(f.name, f.dataType).alias("value"))
-        for f in fields])).alias("p")).select("p.*").where(F.col("value").isNotNull())
+    pairs = reduce(DataFrame.union, [
+        records.select(F.lit(f.name).alias("column_name"), _as_text(f.name, f.dataType).alias("value"))
+        for f in fields]).where(F.col("value").isNotNull())
     distinct = (pairs.distinct().groupBy("column_name")
                      .agg(F.count(F.lit(1)).cast("long").alias("distinct_values")))
     return (stats.join(distinct, "column_name", "left")

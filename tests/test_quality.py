@@ -41,3 +41,8 @@ def test_versions_are_compared_without_keeping_their_records(spark, capsys):
     duplicate_incident_report(records).explain()
     grouped = [line for line in capsys.readouterr().out.splitlines() if "HashAggregate" in line]
     assert grouped and not any("alarm_box_number" in line for line in grouped)
+
+
+def test_distinct_values_are_read_column_by_column(spark, capsys):
+    j.column_profile(spark, data_dir("sf0.001")).explain()
+    assert "ReadSchema: struct<zipcode:string>" in capsys.readouterr().out
