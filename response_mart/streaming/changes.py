@@ -20,26 +20,26 @@ class DeliveryDedupe:
     """Passes each change on once, dropping repeated deliveries of a change_id.
 
     The output itself is the memory, so no repeat passes however late it comes.
-    Deliveries of one change carry the same ``received_at``; the output is kept by
-    received day, and a batch looks only into the days that its own rows carry.
+    Deliveries of one change carry the same ``received_at``; the output is kept in its
+    order, and a batch reads only the span that its own rows were received in.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.passed = BatchLog(spark, f"{path}/passed", "change_id long, change_type string, changed_at timestamp, "
-                               "received_at timestamp, starfire_incident_id string, batch_id int, received_day date")
+                               "received_at timestamp, starfire_incident_id string, batch_id int")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*CHANGE_FIELDS).withColumn("received_day", F.to_date("received_at"))
+        rows = batch.select(*CHANGE_FIELDS)
         first = rows.groupBy("change_id").agg(F.min(F.struct(*rows.columns)).alias("r")).select("r.*")
         prior = self.passed.read(before=batch_id)
         if prior is not None:
-            # A short list: the calendar days on which the batch's rows were received.
-            days = [r[0] for r in rows.select("received_day").distinct().collect()]
-            known = F.col("received_day").isin([day for day in days if day is not None])
-            if None in days:
-                known = known | F.col("received_day").isNull()
+            received = F.unix_micros("received_at")
+            low, high, undated = rows.agg(F.min(received), F.max(received), F.count_if(received.isNull())).collect()[0]
+            known = F.col("received_at").between(micros_literal(low), micros_literal(high))
+            if undated:
+                known = known | F.col("received_at").isNull()
             first = first.join(prior.where(known).select("change_id"), "change_id", "left_anti")
-        self.passed.write(first.select(*rows.columns), batch_id, "received_day")
+        self.passed.write(first.select(*rows.columns).sortWithinPartitions("received_at"), batch_id)
 
     def deliveries(self) -> DataFrame:
         return self.passed.read().select(*CHANGE_FIELDS)

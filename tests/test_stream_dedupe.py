@@ -1,3 +1,5 @@
+import os
+
 from pyspark.sql import functions as F
 
 from response_mart.streaming.changes import CHANGE_FIELDS, DeliveryDedupe
@@ -22,3 +24,15 @@ def test_a_repeat_never_passes_again_however_late(spark, tmp_path):
     passed = sink.deliveries()
     assert passed.columns == CHANGE_FIELDS
     assert sorted(row.change_id for row in passed.collect()) == [1, 2, 3, 4]
+
+
+def test_changes_of_many_days_are_stored_in_few_files(spark, tmp_path):
+    batch = spark.range(0, 600, 1, 4).select(
+        F.col("id").alias("change_id"), F.lit("update").alias("change_type"), F.timestamp_seconds(F.col("id") * 86400).alias("changed_at"),
+        F.timestamp_seconds(F.col("id") * 86400).alias("received_at"), F.col("id").cast("string").alias("starfire_incident_id"))
+    sink = DeliveryDedupe(spark, str(tmp_path))
+    sink(batch.where("change_id < 400"), 0)
+    sink(batch.where("change_id >= 200"), 1)
+    assert sink.deliveries().count() == 600
+    files = [name for _, _, names in os.walk(tmp_path) for name in names if name.endswith(".parquet")]
+    assert len(files) <= 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
