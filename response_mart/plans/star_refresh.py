@@ -3,47 +3,59 @@
 A full rebuild reads every incident for any correction. Here a feed of changes reads and
 rewrites only the buckets that its incidents, locations and alarm boxes fall in:
 
-- ``incident_state`` and ``fact_response_times``, in buckets by incident id;
+- ``incident_state``, with the fields that the star is made of, and ``fact_response_times``, in buckets by incident id;
 - ``location_rows`` and ``alarm_rows``: each dimension row with the number of incidents
   that have it, so that a row is known to be gone once no incident is left;
-- ``response_sums``: seconds and counts by calendar grain, location and alarm box;
-- ``response_shares``: what each bucket of alarm boxes adds to the flagship aggregate,
-  which is the sum of these shares.
+- ``response_sums``: seconds and counts by calendar grain, location and alarm box, from
+  which the flagship aggregate is added up.
 
-New buckets are written aside and logged before they replace the old ones. A refresh
-finishes what an earlier one has logged, so a stop at any point loses and repeats nothing.
+New buckets are written once, to a folder of their refresh, and logged before the tables are
+pointed to them. A refresh finishes what an earlier one has logged, so a stop at any point
+loses and repeats nothing. Replaced buckets stay in their folders until someone removes them.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from response_mart.functions.times import seconds_between
+from response_mart.functions.times import parse_dispatch_time, seconds_between
 from response_mart.operators import star
 from response_mart.operators.calendar import CALENDAR_END, CALENDAR_START, in_calendar
-from response_mart.operators.changes import initial_state, live_rows, merge_changes
-from response_mart.schemas import INCIDENT_ID
+from response_mart.schemas import INCIDENT_ID, TIME_COLUMNS
 from response_mart.session import path_exists, unique_name
-from response_mart.sources.tables import curate_records
 from response_mart.sources.warehouse import Warehouse
 
 #: For up to some million incidents. With more, choose as many as make a bucket fill a file or a few.
 BUCKETS = 16
-STATE, FACTS, LOCATIONS, ALARMS, SUMS, SHARES = TABLES = (
-    "incident_state", "fact_response_times", "location_rows", "alarm_rows", "response_sums", "response_shares")
+STATE, FACTS, LOCATIONS, ALARMS, SUMS = TABLES = (
+    "incident_state", "fact_response_times", "location_rows", "alarm_rows", "response_sums")
 AGGREGATE = "avg_response_time"
 MEASURES = {"location_rows": ["incidents"], "alarm_rows": ["incidents"], "response_sums": ["facts", "seconds", "responses"]}
 GRAIN = ["year_number", "month_of_year", "day_of_week", "location_key", "alarm_key"]
-LOG_SCHEMA = "refresh string, state string"
+FACT_TIMES = ["incident_datetime", "first_assignment_datetime", "first_on_scene_datetime"]
+#: The source columns that the star is made of.
+STAR_FIELDS = [INCIDENT_ID, *FACT_TIMES, *(source for source, _ in star.LOCATION_FIELDS + star.ALARM_FIELDS)]
+LOG_SCHEMA = "refresh string, state string, at long"
 
 
 def _in_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
 
 
-def _curated(state: DataFrame) -> DataFrame:
-    return curate_records(live_rows(state).withColumn("landed_on", F.lit(None).cast("date")))
+def _state(records: DataFrame, change_id, deleted) -> DataFrame:
+    """Records as rows of the state: the star's fields with parsed times, and the change that set them."""
+    fields = [parse_dispatch_time(name).alias(name) if name in TIME_COLUMNS else F.col(name) for name in STAR_FIELDS]
+    return records.select(*fields, change_id.cast("long").alias("last_change_id"), deleted.alias("deleted"))
+
+
+def _merge(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """The state after changes: the greatest change id decides, and deleted incidents stay as marks."""
+    both = state.select(*STAR_FIELDS, "last_change_id", "deleted").union(_state(changes, F.col("change_id"), F.col("change_type") == "delete"))
+    rest = [name for name in both.columns if name not in (INCIDENT_ID, "last_change_id")]
+    return both.groupBy(INCIDENT_ID).agg(F.max(F.struct("last_change_id", *rest)).alias("row")).select(INCIDENT_ID, "row.*")
 
 
 def _buckets(df: DataFrame) -> list[int]:
@@ -56,10 +68,10 @@ def _of(table: DataFrame, buckets: list[int]) -> DataFrame:
 
 
 def _fill(wh: Warehouse, rows: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write tables' new buckets aside."""
+    """Write tables' new buckets to a refresh's folder."""
     for name, df in rows.items():
-        df.write.parquet(f"{folder}/{name}")
-    return {name: wh.spark.read.schema(df.schema).parquet(f"{folder}/{name}") for name, df in rows.items()}
+        df.write.partitionBy(*[column for column in df.columns if column == "bucket"]).option("compression", "zstd").parquet(f"{folder}/{name}")
+    return {name: wh.spark.read.schema(df.schema).parquet(f"{folder}/{name}").select(df.columns) for name, df in rows.items()}
 
 
 def _sum_up(rows: DataFrame, buckets: int) -> dict[str, DataFrame]:
@@ -88,15 +100,15 @@ def _add(table: DataFrame, change: DataFrame, measures: list[str]) -> DataFrame:
     return both.groupBy(*[name for name in change.columns if name not in measures]).agg(*[F.sum(name).alias(name) for name in measures])
 
 
-def _share(sums: DataFrame, locations: DataFrame, alarms: DataFrame, buckets: list[int]) -> DataFrame:
-    """What the alarm boxes of each bucket add to the aggregate. Each bucket has a row, if only an empty one."""
+def _aggregate(sums: DataFrame, locations: DataFrame, alarms: DataFrame) -> DataFrame:
+    """The flagship aggregate: each sum counts once for every location row and alarm row of its keys."""
     places = locations.where("incidents > 0").groupBy("location_key", "incident_borough", "zipcode", "police_precinct").agg(F.count("*").alias("places"))
     levels = alarms.where("incidents > 0").groupBy("alarm_key", "alarm_level_index_description").agg(F.count("*").alias("levels"))
     weight = F.col("places") * F.col("levels")
-    shares = sums.where("facts > 0").join(places, "location_key").join(levels, "alarm_key").groupBy(*star.FLAGSHIP_GROUPS, "bucket").agg(
-        *[F.sum(F.col(name) * weight).alias(name) for name in ("facts", "seconds", "responses")])
-    empty = sums.sparkSession.createDataFrame([(bucket,) for bucket in buckets], "bucket int")
-    return shares.unionByName(empty, allowMissingColumns=True)
+    totals = sums.where("facts > 0").join(places, "location_key").join(levels, "alarm_key").groupBy(*star.FLAGSHIP_GROUPS).agg(
+        *[F.sum(F.col(name) * weight).alias(name) for name in ("seconds", "responses")])
+    return totals.select(*star.FLAGSHIP_GROUPS, F.when(F.col("responses") > 0, F.col("seconds") / F.col("responses"))
+                         .cast("double").alias("avg_response_time_seconds"))
 
 
 def _log(wh: Warehouse) -> str:
@@ -104,7 +116,7 @@ def _log(wh: Warehouse) -> str:
 
 
 def _note(wh: Warehouse, refresh: str, state: str) -> None:
-    wh.spark.createDataFrame([(refresh, state)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log(wh))
+    wh.spark.createDataFrame([(refresh, state, time.time_ns())], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log(wh))
 
 
 def _put_in_place(wh: Warehouse, folder: str) -> None:
@@ -112,24 +124,22 @@ def _put_in_place(wh: Warehouse, folder: str) -> None:
     for name in TABLES:
         reader = wh.spark.read.schema(wh.table(name).schema) if wh.exists(name) else wh.spark.read
         new[name] = reader.parquet(f"{folder}/{name}")
-        # One task writes a bucket, so it gets one file.
-        wh.overwrite_partitions(new[name].repartition("bucket"), name, "bucket")
-        wh.spark.catalog.refreshTable(wh.name(name))
-    for bucket in {*_buckets(new[STATE])} - {*_buckets(new[FACTS])}:
-        wh.overwrite_partition(new[FACTS].limit(0), FACTS, "bucket", bucket)
-    shares = wh.table(SHARES).where("facts > 0").groupBy(*star.FLAGSHIP_GROUPS).agg(
-        F.sum("seconds").alias("seconds"), F.sum("responses").alias("responses"))
-    wh.store_version(shares.select(*star.FLAGSHIP_GROUPS, F.when(F.col("responses") > 0, F.col("seconds") / F.col("responses"))
-                                   .cast("double").alias("avg_response_time_seconds")), AGGREGATE)
+        wh.overwrite_partitions(new[name], name, "bucket", f"{folder}/{name}")
+    # Where all incidents of a bucket are deleted, it has no facts left.
+    wh.point_partitions(FACTS, "bucket", sorted({*_buckets(new[STATE])} - {*_buckets(new[FACTS])}), f"{folder}/{FACTS}")
+    wh.store_version(_aggregate(*(wh.table(name) for name in (SUMS, LOCATIONS, ALARMS))), AGGREGATE)
     _note(wh, folder, "in place")
 
 
 def finish_refreshes(wh: Warehouse) -> None:
-    """Put in place what an earlier refresh has written but not finished."""
+    """Put in place what an earlier refresh has written but not finished; everything, if the catalog doesn't know the tables."""
     if path_exists(wh.spark, _log(wh)):
-        states = wh.spark.read.schema(LOG_SCHEMA).parquet(_log(wh)).groupBy("refresh").agg(F.max(F.col("state") == "in place").alias("done"))
-        for row in states.where(~F.col("done")).collect():
-            _put_in_place(wh, row["refresh"])
+        known = all(wh.exists(name) for name in (*TABLES, AGGREGATE))
+        states = wh.spark.read.schema(LOG_SCHEMA).parquet(_log(wh)).groupBy("refresh").agg(
+            F.max(F.col("state") == "in place").alias("done"), F.min("at").alias("at"))
+        for row in states.orderBy("at").collect():
+            if not (known and row["done"]):
+                _put_in_place(wh, row["refresh"])
 
 
 def _commit(wh: Warehouse, folder: str) -> DataFrame:
@@ -149,18 +159,17 @@ def _new_folder(wh: Warehouse) -> str:
 
 def _facts(state: DataFrame, buckets: int) -> DataFrame:
     """Facts of the state's incidents, in their buckets."""
-    curated = _curated(state)
-    return _in_bucket(curated, INCIDENT_ID, buckets).select("bucket", star.fact_key().alias("fact_response_time_key"), star.location_key().alias("location_key"),
-                                                   star.alarm_key().alias("alarm_key"), "incident_datetime", "first_assignment_datetime",
-                                                   "first_on_scene_datetime")
+    return _in_bucket(state.where("not deleted"), INCIDENT_ID, buckets).select(
+        star.fact_key().alias("fact_response_time_key"), star.location_key().alias("location_key"), star.alarm_key().alias("alarm_key"), *FACT_TIMES, "bucket")
 
 
 def start_star(wh: Warehouse, incidents: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Build all tables from one row per incident, in so many buckets; returns the aggregate."""
     folder = _new_folder(wh)
-    state = _fill(wh, {STATE: _in_bucket(initial_state(incidents), INCIDENT_ID, buckets)}, folder)[STATE]
-    made = _fill(wh, {FACTS: _facts(state, buckets), **_sum_up(_curated(state).withColumn("sign", F.lit(1)), buckets)}, folder)
-    _fill(wh, {SHARES: _share(made[SUMS], made[LOCATIONS], made[ALARMS], list(range(buckets)))}, folder)
+    state = _fill(wh, {STATE: _in_bucket(_state(incidents, F.lit(None), F.lit(False)), INCIDENT_ID, buckets)}, folder)[STATE]
+    made = _fill(wh, {FACTS: _facts(state, buckets), **_sum_up(state.withColumn("sign", F.lit(1)), buckets)}, folder)
+    for name, df in {STATE: state, **made}.items():
+        wh.create_partitioned(name, df.schema, "bucket")
     return _commit(wh, folder)
 
 
@@ -176,29 +185,12 @@ def refresh_star(wh: Warehouse, changes: DataFrame, buckets: int = BUCKETS) -> D
     if not touched:
         return wh.table(AGGREGATE)
     before = _of(wh.table(STATE), touched)
-    after = _fill(wh, {STATE: _in_bucket(merge_changes(before.drop("bucket"), changes), INCIDENT_ID, buckets)}, folder)[STATE]
+    after = _fill(wh, {STATE: _in_bucket(_merge(before, changes), INCIDENT_ID, buckets)}, folder)[STATE]
     ids = changes.select(INCIDENT_ID).distinct()
-    old, new = (_curated(state.join(ids, INCIDENT_ID, "left_semi")).withColumn("sign", F.lit(sign)) for state, sign in ((before, -1), (after, 1)))
+    old, new = (state.where("not deleted").select(*STAR_FIELDS).join(ids, INCIDENT_ID, "left_semi").withColumn("sign", F.lit(sign))
+                for state, sign in ((before, -1), (after, 1)))
     delta = _fill(wh, {"delta": old.union(new)}, folder)["delta"]
     parts = _fill(wh, {f"{name}_change": change for name, change in _sum_up(delta, buckets).items()}, folder)
-    made = _fill(wh, {FACTS: _facts(after, buckets), **{
+    _fill(wh, {FACTS: _facts(after, buckets), **{
         name: _add(wh.table(name), parts[f"{name}_change"], measures) for name, measures in MEASURES.items()}}, folder)
-    renewed = {name: _buckets(made[name]) for name in MEASURES}
-
-    def updated(name: str, buckets: list[int] | None = None) -> DataFrame:
-        rest = wh.table(name).where(~F.col("bucket").isin(renewed[name]))
-        rows = rest.select(made[name].columns).union(made[name])
-        return rows if buckets is None else _of(rows, buckets)
-
-    # Where a key's location rows change, facts of other boxes at that location count differently too.
-    def rows_of(table: DataFrame, name: str) -> DataFrame:
-        fields = [field for _, field in star.LOCATION_FIELDS]
-        return table.where("incidents > 0").groupBy("location_key").agg(F.bit_xor(F.xxhash64(*fields)).alias(name))
-
-    boxes = sorted({*renewed[ALARMS], *renewed[SUMS]})
-    known = _of(wh.table(LOCATIONS), renewed[LOCATIONS])
-    altered = rows_of(known, "were").join(rows_of(made[LOCATIONS], "are"), "location_key").where("were != are").select("location_key")
-    if not altered.isEmpty():
-        boxes = sorted({*boxes, *_buckets(wh.table(SUMS).join(altered, "location_key", "left_semi"))})
-    _fill(wh, {SHARES: _share(updated(SUMS, boxes), updated(LOCATIONS), updated(ALARMS, boxes), boxes)}, folder)
     return _commit(wh, folder)

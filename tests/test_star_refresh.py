@@ -84,3 +84,11 @@ def test_a_place_written_in_two_ways_counts_twice_only_while_both_are_used(spark
         star_refresh.refresh_star(wh, changes)
         for found, want in zip(stored(wh), rebuilt(spark, incidents, changes)):
             assert rows(found) == rows(want)
+
+
+def test_stored_buckets_are_written_once(spark, feed):
+    wh = Warehouse(spark, new_run_dir(spark, "refresh-test"))
+    star_refresh.start_star(wh, feed[0])
+    for name in star_refresh.TABLES:
+        files = wh.table(name).inputFiles()
+        assert files and all("/star_refreshes/" in file for file in files)
