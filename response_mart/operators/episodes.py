@@ -1,11 +1,9 @@
 """Gaps-and-islands: runs of events per key separated by more than a quiet gap.
 
 A busy key (one alarm box can report a tenth of all records) must not be ordered
-in one task, so events are bucketed by day. Each event's gap to its predecessor
-is found inside its (key, day) bucket, or, for a bucket's first event, from the
-latest event of the key's previous non-empty day. An episode is named by its
-start time, carried forward the same way. Windows therefore run over one
-(key, day) bucket, or over one row per (key, day), never over a key's history.
+in one task, so events are first joined into runs inside each (key, day). Runs that
+touch across midnight are then joined per key. A day has at most as many runs as
+gaps fit into it (24 for a gap of an hour), however many events there are.
 """
 
 from __future__ import annotations
@@ -13,36 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from response_mart.session import stored
+
+def _numbered(rows: DataFrame, parts: list[str], start: str, end: str, gap_seconds: int, name: str) -> DataFrame:
+    """Numbers the runs of rows in order of ``start``: one begins more than the gap after the row before has ended."""
+    order = Window.partitionBy(*parts).orderBy(start)
+    quiet = F.unix_seconds(start) - F.unix_seconds(F.lag(end).over(order)) > gap_seconds
+    return rows.withColumn("begins", F.coalesce(quiet, F.lit(True)).cast("int")).withColumn(
+        name, F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
 
 
 def episodes(events: DataFrame, keys: list[str], at: str, gap_seconds: int) -> DataFrame:
     """One row per episode: keys, start, end (last event time) and event count.
 
     Consecutive events of a key at most ``gap_seconds`` apart (equal times
-    included) belong to the same episode.
+    included) belong to the same episode. Events without a key or time are left out.
     """
-    ev = stored(events.select(*keys, F.col(at).alias("at")), "events").withColumn("bucket", F.to_date("at"))
-    in_bucket = Window.partitionBy(*keys, "bucket").orderBy("at")
-    by_bucket = Window.partitionBy(*keys).orderBy("bucket")
-
-    # Latest event of each key's previous non-empty day.
-    buckets = ev.groupBy(*keys, "bucket").agg(F.max("at").alias("last_at"))
-    buckets = buckets.withColumn("prev_bucket_last", F.lag("last_at").over(by_bucket))
-
-    ev = ev.join(buckets.select(*keys, "bucket", "prev_bucket_last"), [*keys, "bucket"])
-    prev = F.coalesce(F.lag("at").over(in_bucket), F.col("prev_bucket_last"))
-    ev = ev.withColumn("is_start", prev.isNull() | (
-        F.unix_seconds("at") - F.unix_seconds(prev) > gap_seconds))
-    start_here = F.when(F.col("is_start"), F.col("at"))
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
-    ev = ev.withColumn("local_start", F.max(start_here).over(running))
-
-    # Episodes that begin before a bucket continue into it: carry the latest start forward.
-    starts = ev.groupBy(*keys, "bucket").agg(F.max(start_here).alias("bucket_last_start"))
-    carried = starts.withColumn("carry", F.max("bucket_last_start").over(
-        by_bucket.rowsBetween(Window.unboundedPreceding, -1)))
-    ev = ev.join(carried.select(*keys, "bucket", "carry"), [*keys, "bucket"])
-    ev = ev.withColumn("episode_start", F.coalesce("local_start", "carry"))
-    return ev.groupBy(*keys, "episode_start").agg(
-        F.max("at").alias("episode_end"), F.count(F.lit(1)).alias("incidents"))
+    dated = events.select(*keys, F.col(at).alias("at")).dropna().withColumn("day", F.to_date("at"))
+    runs = _numbered(dated, [*keys, "day"], "at", "at", gap_seconds, "run").groupBy(*keys, "day", "run").agg(
+        F.min("at").alias("run_start"), F.max("at").alias("run_end"), F.count(F.lit(1)).alias("events"))
+    return _numbered(runs, keys, "run_start", "run_end", gap_seconds, "episode").groupBy(*keys, "episode").agg(
+        F.min("run_start").alias("episode_start"), F.max("run_end").alias("episode_end"), F.sum("events").alias("incidents")).drop("episode")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from response_mart.schemas import SOURCE_COLUMNS
 from response_mart.streaming.batchlog import run_foreach_batch
 from response_mart.streaming.changes import ChangeUpsert, upserted_table
-from response_mart.streaming.incidents import DailyResponseByBorough
+from response_mart.streaming.incidents import AlarmBoxSessions, DailyResponseByBorough
 from response_mart.streaming.sources import change_feed_stream, landing_batches_stream
 
 
@@ -134,3 +134,19 @@ def test_a_batch_stores_only_what_has_changed(spark):
     assert {r.starfire_incident_id for r in sink.table.read(1).collect()} == {"1", "2", "60"}
     found = {r.starfire_incident_id: r.incident_borough for r in upserted_table(sink).collect()}
     assert found == {**{str(i): "B" for i in range(50) if i != 2}, "1": "X", "60": "Y"}
+
+
+def test_a_batch_of_sessions_does_not_read_earlier_records(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="run-sessions-")
+    # Made-up incidents at one alarm box; the first one is delivered again with another time.
+    again = ("1", "04/01/2021 10:00:00 AM", "A", None, None, "2021-05-03")
+    batches = [_records(spark, rows).withColumns({"alarm_box_borough": F.lit("A"), "alarm_box_number": F.lit(7)})
+               for rows in (BATCHES[0], [*BATCHES[1], again])]
+    sink = AlarmBoxSessions(spark, f"{work}/out")
+    with monkeypatch.context() as patch:
+        patch.setattr("response_mart.streaming.batchlog.BatchLog.read", lambda *args, **kwargs: pytest.fail("reads the history"))
+        sink.marks._after = (-1, None)
+        for batch_id, batch in enumerate(batches):
+            sink(batch, batch_id)
+    found = {(str(r.session_start), r.incidents) for r in sink.report().collect()}
+    assert found == {("2021-01-04 10:00:00", 2), ("2021-03-20 10:00:00", 1)}
