@@ -101,7 +101,7 @@ def file_lines(pieces: DataFrame, landing_root: str) -> DataFrame:
     ``pieces`` has the lines as Spark's text reader yields them, with ``file_path`` and
     ``file_block_start`` of the piece of a file each was read from. Lines keep their order
     inside a piece, so a line's number is its place there plus the lines of earlier pieces;
-    only one row per piece is shuffled.
+    only one row per piece is shuffled, and sent to the tasks that read the lines.
     """
     root = landing_root.rstrip("/")
     piece = ["file_path", "file_block_start"]
@@ -111,7 +111,7 @@ def file_lines(pieces: DataFrame, landing_root: str) -> DataFrame:
         *piece, "first_row", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("lines_before"))
     # The path comes percent-encoded; a plus sign in it is a plus sign.
     path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    return rows.join(starts, piece).select(
+    return rows.join(F.broadcast(starts), piece).select(
         F.regexp_replace(path, r"^.*?\Q" + root + r"\E/", "").alias("source_file"),
         (F.col("lines_before") + F.col("row") - F.col("first_row") + 1).cast("int").alias("line_number"),
         F.col("value").alias("line"))

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from response_mart.session import new_run_dir
+from response_mart.sources.landing import file_lines
 from response_mart.streaming.file_ingest import ingest_new_files
 
 
@@ -40,3 +41,16 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, small_pi
     assert sorted(tuple(r) for r in rows) == sorted(
         [(f"{folder}/big file+1.csv", i, str(i)) for i in range(1, 2001) if i % 7]
         + [(f"{folder}/late.csv", i, str(i)) for i in (1, 2)])
+
+
+def test_lines_are_numbered_without_shuffling_them(spark, tmp_path):
+    land(tmp_path, "a.csv", ["1", "2"])
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        pieces = spark.read.text(str(tmp_path), recursiveFileLookup=True).select("value", "_metadata.file_path", "_metadata.file_block_start")
+        plan = file_lines(pieces, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
