@@ -26,7 +26,7 @@ from response_mart.operators import star
 from response_mart.operators.calendar import CALENDAR_END, CALENDAR_START, in_calendar
 from response_mart.schemas import INCIDENT_ID, TIME_COLUMNS
 from response_mart.session import path_exists, unique_name
-from response_mart.sources.warehouse import Warehouse
+from response_mart.sources.warehouse import Warehouse, written_partitions
 
 #: For up to some million incidents. With more, choose as many as make a bucket fill a file or a few.
 BUCKETS = 16
@@ -51,16 +51,15 @@ def _state(records: DataFrame, change_id, deleted) -> DataFrame:
     return records.select(*fields, change_id.cast("long").alias("last_change_id"), deleted.alias("deleted"))
 
 
-def _merge(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """The state after changes: the greatest change id decides, and deleted incidents stay as marks."""
-    both = state.select(*STAR_FIELDS, "last_change_id", "deleted").union(_state(changes, F.col("change_id"), F.col("change_type") == "delete"))
-    rest = [name for name in both.columns if name not in (INCIDENT_ID, "last_change_id")]
-    return both.groupBy(INCIDENT_ID).agg(F.max(F.struct("last_change_id", *rest)).alias("row")).select(INCIDENT_ID, "row.*")
+def _latest(state: DataFrame) -> DataFrame:
+    """One row per incident: the greatest change id decides, and deleted incidents stay as marks."""
+    rest = [*STAR_FIELDS[1:], "deleted"]
+    return state.groupBy(INCIDENT_ID).agg(F.max(F.struct("last_change_id", *rest)).alias("row")).select(INCIDENT_ID, "row.*")
 
 
-def _buckets(df: DataFrame) -> list[int]:
-    """The buckets in ``df``, a short list."""
-    return [row["bucket"] for row in df.select("bucket").distinct().collect()]
+def _live(state: DataFrame, sign: int) -> DataFrame:
+    """The star's fields of incidents that are not deleted, to count ``sign`` times each."""
+    return state.where("not deleted").select(*STAR_FIELDS, F.lit(sign).alias("sign"))
 
 
 def _of(table: DataFrame, buckets: list[int]) -> DataFrame:
@@ -94,9 +93,9 @@ def _sum_up(rows: DataFrame, buckets: int) -> dict[str, DataFrame]:
             SUMS: _in_bucket(sums.fillna(0, ["seconds"]), "alarm_key", buckets)}
 
 
-def _add(table: DataFrame, change: DataFrame, measures: list[str]) -> DataFrame:
-    """The buckets that ``change`` touches, with its measures added. Rows that reach zero stay, so that no bucket is ever left out."""
-    both = _of(table, _buckets(change)).select(change.columns).union(change)
+def _add(table: DataFrame, change: DataFrame, buckets: list[int], measures: list[str]) -> DataFrame:
+    """The ``buckets`` that ``change`` touches, with its measures added. Rows that reach zero stay, so that no bucket is ever left out."""
+    both = _of(table, buckets).select(change.columns).union(change)
     return both.groupBy(*[name for name in change.columns if name not in measures]).agg(*[F.sum(name).alias(name) for name in measures])
 
 
@@ -120,13 +119,12 @@ def _note(wh: Warehouse, refresh: str, state: str) -> None:
 
 
 def _put_in_place(wh: Warehouse, folder: str) -> None:
-    new = {}
     for name in TABLES:
         reader = wh.spark.read.schema(wh.table(name).schema) if wh.exists(name) else wh.spark.read
-        new[name] = reader.parquet(f"{folder}/{name}")
-        wh.overwrite_partitions(new[name], name, "bucket", f"{folder}/{name}")
+        wh.overwrite_partitions(reader.parquet(f"{folder}/{name}"), name, "bucket", f"{folder}/{name}")
     # Where all incidents of a bucket are deleted, it has no facts left.
-    wh.point_partitions(FACTS, "bucket", sorted({*_buckets(new[STATE])} - {*_buckets(new[FACTS])}), f"{folder}/{FACTS}")
+    states, facts = ({*written_partitions(wh.spark, f"{folder}/{name}", "bucket")} for name in (STATE, FACTS))
+    wh.point_partitions(FACTS, "bucket", sorted(states - facts), f"{folder}/{FACTS}")
     wh.store_version(_aggregate(*(wh.table(name) for name in (SUMS, LOCATIONS, ALARMS))), AGGREGATE)
     _note(wh, folder, "in place")
 
@@ -181,16 +179,21 @@ def refresh_star(wh: Warehouse, changes: DataFrame, buckets: int = BUCKETS) -> D
     """
     finish_refreshes(wh)
     folder = _new_folder(wh)
-    touched = _buckets(_in_bucket(changes, INCIDENT_ID, buckets))
-    if not touched:
+
+    def written(name: str) -> list[int]:
+        return written_partitions(wh.spark, f"{folder}/{name}", "bucket")
+
+    latest = _latest(_state(changes, F.col("change_id"), F.col("change_type") == "delete"))
+    latest = _fill(wh, {"changes": _in_bucket(latest, INCIDENT_ID, buckets)}, folder)["changes"]
+    if not written("changes"):
         return wh.table(AGGREGATE)
-    before = _of(wh.table(STATE), touched)
-    after = _fill(wh, {STATE: _in_bucket(_merge(before, changes), INCIDENT_ID, buckets)}, folder)[STATE]
-    ids = changes.select(INCIDENT_ID).distinct()
-    old, new = (state.where("not deleted").select(*STAR_FIELDS).join(ids, INCIDENT_ID, "left_semi").withColumn("sign", F.lit(sign))
-                for state, sign in ((before, -1), (after, 1)))
-    delta = _fill(wh, {"delta": old.union(new)}, folder)["delta"]
+    before = _of(wh.table(STATE), written("changes")).select(latest.columns)
+    after = _fill(wh, {STATE: _in_bucket(_latest(before.union(latest)), INCIDENT_ID, buckets)}, folder)[STATE]
+    # What the sums lose and gain follows from the changed incidents alone. One without an id is in no sum.
+    old = _fill(wh, {"replaced": before.drop("bucket").join(latest.select(INCIDENT_ID), INCIDENT_ID, "left_semi")}, folder)["replaced"]
+    new = _latest(old.union(latest.drop("bucket").where(F.col(INCIDENT_ID).isNotNull())))
+    delta = _fill(wh, {"delta": _live(old, -1).union(_live(new, 1))}, folder)["delta"]
     parts = _fill(wh, {f"{name}_change": change for name, change in _sum_up(delta, buckets).items()}, folder)
     _fill(wh, {FACTS: _facts(after, buckets), **{
-        name: _add(wh.table(name), parts[f"{name}_change"], measures) for name, measures in MEASURES.items()}}, folder)
+        name: _add(wh.table(name), parts[f"{name}_change"], written(f"{name}_change"), measures) for name, measures in MEASURES.items()}}, folder)
     return _commit(wh, folder)

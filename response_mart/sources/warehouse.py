@@ -22,6 +22,13 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def written_partitions(spark: SparkSession, folder: str, partition_column: str) -> list[int]:
+    """The numbered partitions that Spark has written to a folder, by the names of their folders."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    names = [status.getPath().getName() for status in path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)]
+    return sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{partition_column}="))
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
@@ -131,7 +138,7 @@ class Warehouse:
     def overwrite_partitions(self, df: DataFrame, table: str, partition_column: str, folder: str | None = None) -> None:
         """Replace exactly the partitions present in ``df``; others stay. Idempotent.
 
-        If ``folder`` already holds the rows of ``df`` in partitions, nothing is copied:
+        If ``folder`` already holds the rows of ``df`` in partitions, nothing is read or copied:
         the table is pointed to them.
         """
         if not self.exists(table):
@@ -139,7 +146,7 @@ class Warehouse:
         if folder is None:
             self._insert(df, table, overwrite=True, mode="dynamic")
         else:
-            self.point_partitions(table, partition_column, [row[0] for row in df.select(partition_column).distinct().collect()], folder)
+            self.point_partitions(table, partition_column, written_partitions(self.spark, folder, partition_column), folder)
 
     def point_partitions(self, table: str, partition_column: str, values: list[int], folder: str) -> None:
         """Let numbered partitions lie in ``folder``, as Spark writes them there; one without a file is empty.

@@ -92,3 +92,46 @@ def test_stored_buckets_are_written_once(spark, feed):
     for name in star_refresh.TABLES:
         files = wh.table(name).inputFiles()
         assert files and all("/star_refreshes/" in file for file in files)
+
+
+def test_tables_are_pointed_to_written_buckets_without_reading_them(spark):
+    wh = Warehouse(spark, new_run_dir(spark, "refresh-test"))
+    folder = wh.path("written")
+    spark.range(5).selectExpr("id", "cast(id % 2 as int) as bucket").write.partitionBy("bucket").parquet(folder)
+    unreadable = spark.range(1).selectExpr("id", "cast(raise_error('rows were read') as int) as bucket")
+    wh.overwrite_partitions(unreadable, "t", "bucket", folder)
+    assert sorted(map(tuple, wh.table("t").collect())) == [(0, 0), (1, 1), (2, 0), (3, 1), (4, 0)]
+
+
+def test_a_refresh_reads_changes_once_and_the_state_three_times(spark, feed, monkeypatch):
+    incidents, changes = feed
+    wh = Warehouse(spark, new_run_dir(spark, "refresh-test"))
+    star_refresh.start_star(wh, incidents)
+    read, fill = [], star_refresh._fill
+
+    def watched(wh, rows, folder):
+        for df in rows.values():
+            read.extend({file.split("/bucket=")[0].split("/part-")[0] for file in df.inputFiles()})
+        return fill(wh, rows, folder)
+
+    monkeypatch.setattr(star_refresh, "_fill", watched)
+    star_refresh.refresh_star(wh, changes)
+    assert sum("dispatch_changes" in folder for folder in read) == 1
+    # The old state for the new one and for the replaced rows, the new state for the facts.
+    assert sum(folder.endswith("/incident_state") for folder in read) == 3
+
+
+def test_changes_without_an_id_are_facts_but_in_no_sum(spark, feed):
+    # Made-up changes: a missing incident id, a missing change type, and an incident changed twice by one change id.
+    incidents, changes = feed
+    some = changes.where("change_type != 'delete'").orderBy("change_id").limit(3).drop("change_id", "change_type", "starfire_incident_id")
+    keys = spark.createDataFrame([(1, "insert", None), (2, None, "new-a"), (3, "insert", "new-b")],
+                                 "change_id long, change_type string, starfire_incident_id string")
+    odd = some.crossJoin(keys).select(changes.columns)
+    wh = Warehouse(spark, new_run_dir(spark, "refresh-test"))
+    star_refresh.start_star(wh, incidents)
+    facts, sums = wh.table(star_refresh.FACTS).count(), wh.table(star_refresh.ALARMS).agg(F.sum("incidents")).first()[0]
+    for _ in range(2):
+        star_refresh.refresh_star(wh, odd)
+        assert wh.table(star_refresh.FACTS).count() == facts + 2
+        assert wh.table(star_refresh.ALARMS).agg(F.sum("incidents")).first()[0] == sums + 1
