@@ -53,6 +53,26 @@ def test_rows_are_dealt_anew_once_only(loaded, monkeypatch):
     assert len(calls) == 1 and contents(loaded) == before and len(files(loaded)) == 2
 
 
+def test_files_are_listed_once_before_and_after_each_step(loaded, monkeypatch):
+    listed, files_of = [], compaction._files
+    monkeypatch.setattr(compaction, "_files", lambda *args: listed.append(args) or files_of(*args))
+    report = compaction.compaction_report(loaded, "t", "day").collect()
+    # At the start, between the copy and the merge, and at the end.
+    assert len(listed) == 3 and sum(row.rows for row in report) == 300
+    listed.clear()
+    compaction.compaction_report(loaded, "t", "day").collect()
+    assert len(listed) == 1
+
+
+def test_an_empty_file_is_left_alone(loaded):
+    rows = loaded.spark.sql("select 1 as v, date'2024-01-03' as day")
+    loaded.overwrite_partition(rows.limit(0), "t", "day", "2024-01-03")
+    before = contents(loaded)
+    report = compaction.compaction_report(loaded, "t", "day").collect()
+    assert sorted((str(row.day), row.rows, row.files_after) for row in report) == [("2024-01-01", 150, 1), ("2024-01-02", 150, 1)]
+    assert contents(loaded) == before
+
+
 @pytest.mark.parametrize("emptied", [False, True])
 def test_a_stopped_run_is_finished_by_the_next(loaded, monkeypatch, emptied):
     before = contents(loaded)
